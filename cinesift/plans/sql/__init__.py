@@ -3,7 +3,7 @@
 Each ``<name>.sql`` file is one query over the raw tables registered as
 views under their own names (``film_rows``, ``similarity_requests``, ...).
 A first line ``-- uses: a b`` names shared building blocks (``films.sql``,
-``features.sql``, ``scores.sql``) that ``text`` prepends as CTEs, in that
+``occurrences.sql``, ``features.sql``, ``scores.sql``) that ``text`` prepends as CTEs, in that
 order.  The test suite runs these in DuckDB and compares with the Spark
 jobs.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_BLOCKS = ["films", "features", "scores"]
+_BLOCKS = ["films", "occurrences", "features", "scores"]
 
 
 def _raw(name: str) -> str:

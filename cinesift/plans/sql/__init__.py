@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<name>.sql`` file is one query over the raw tables registered as
 views under their own names (``film_rows``, ``similarity_requests``, ...).
@@ -21,7 +21,7 @@ def _raw(name: str) -> str:
 
 
 def names() -> list[str]:
-    """Queries that have a reference SQL file (building blocks excluded)."""
+    """Queries that have an expected-result SQL file (building blocks excluded)."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _BLOCKS)
 
 

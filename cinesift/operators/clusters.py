@@ -1,15 +1,15 @@
 """Connected components of an undirected graph given as an edge table.
 
-Each node starts labelled with the smallest id among itself and its
-neighbours.  Every round then (1) lowers each node's label to the smallest
-label among its neighbours and (2) jumps each label to its own label's
-label, which halves chain lengths, so long chains converge in a
-logarithmic number of rounds instead of one round per hop.  Rounds are
-joins and min-aggregates (partial aggregation keeps high-degree nodes
-cheap), and each round's labels are checkpointed so lineage stays short
-and a lost executor only repeats the current round.  The loop ends when a
-round changes no label; the changed-label count is the only value that
-reaches the driver.
+The graph is rewired until every component is a star around its smallest id.
+Each round has two steps.  The *large star* points all larger neighbours of a
+node to the smallest id around it; the *small star* does the same for the node
+and its smaller neighbours.  Neither step adds edges, and chains shrink by a
+factor with every round instead of by one hop.
+
+Each round is written as a table and read back: the plan and its size estimate
+start afresh, and a lost executor repeats only the current round.  The loop ends
+when a round leaves the edges as they were; only an edge count and a checksum
+reach the driver.
 """
 
 from __future__ import annotations
@@ -17,38 +17,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinesift.session import materialize
-
-MAX_ROUNDS = 64
+from cinesift.session import store
 
 
 def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b") -> DataFrame:
-    """``(id, cluster_id)`` for every node on an edge; ``cluster_id`` is the smallest id."""
-    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
+    """``(id, cluster_id)`` for every node on an edge; ``cluster_id`` is the smallest id.
+
+    Edges from a node to itself and edges with a null end are ignored.
+    """
+    ends = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
+        F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")
+    )
+    links = store(ends.where(F.col("u") > F.col("v")).distinct())
+    before = None
+    while (state := _state(links)) != before:
+        before = state
+        links = store(_small_star(_large_star(links)))
+    roots = links.select(F.col("v").alias("id")).distinct().withColumn("cluster_id", F.col("id"))
+    return links.select(F.col("u").alias("id"), F.col("v").alias("cluster_id")).unionByName(roots)
+
+
+def _state(links: DataFrame) -> tuple[int, int | None]:
+    """Edge count and an order-free checksum of the edges."""
+    row = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    return row[0], row[1]
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point every larger neighbour of a node to the smallest id among the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    lowest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("low"))
+    larger = both.where(F.col("v") > F.col("u")).join(lowest, "u")
+    return larger.select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point every node and its smaller neighbours to the smallest of them; ``u`` exceeds ``v``."""
+    lowest = links.groupBy("u").agg(F.min("v").alias("low"))
+    moved = links.join(lowest, "u").where(F.col("v") > F.col("low"))
+    return (
+        moved.select(F.col("v").alias("u"), F.col("low").alias("v"))
+        .unionByName(lowest.withColumnRenamed("low", "v"))
+        .distinct()
     )
-    links = materialize(both.where(F.col("u") != F.col("v")).distinct())
-    label = links.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
-    label = materialize(label)
-    for _ in range(MAX_ROUNDS):
-        neighbour = links.join(label.select(F.col("u").alias("v"), F.col("label").alias("nl")), "v")
-        lowest = neighbour.groupBy("u").agg(F.min("nl").alias("nl"))
-        lowered = label.join(lowest, "u", "left").select(
-            "u", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        parent = lowered.select(F.col("u").alias("label"), F.col("label").alias("grand"))
-        jumped = lowered.join(parent, "label", "left").select(
-            "u", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        jumped = materialize(jumped)
-        changed = (
-            jumped.join(label.withColumnRenamed("label", "old"), "u")
-            .where(F.col("label") != F.col("old"))
-            .count()
-        )
-        label = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
-    return label.select(F.col("u").alias("id"), F.col("label").alias("cluster_id"))

@@ -3,14 +3,12 @@
 Jobs that must cut lineage (dense ids, iterative clustering) use reliable
 checkpoints in the folder the cluster names in ``spark.checkpoint.dir``;
 jobs that write tables write under an output root.  Both are read from the
-session.  Only a local session with no checkpoint folder gets a private
-scratch folder; on a cluster a missing setting is an error, because a
-machine-local folder would not survive the loss of an executor.
+session.  Where no checkpoint folder is set, one under the warehouse folder is
+used, which all executors share.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,7 @@ OUTPUT_ROOT_CONF = "cinesift.output.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting one only for local sessions."""
+    """The session's checkpoint folder, setting one only where there is none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -28,12 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cinesift-checkpoint-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-    )
+    sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+    return sc.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
@@ -53,3 +47,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` so later stages see fixed partitions and values."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and read it back.
+
+    Unlike a checkpoint, the result is an ordinary file scan: Spark knows its
+    true size and reads only the columns asked for.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_root(spark)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

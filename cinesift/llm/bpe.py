@@ -38,9 +38,9 @@ SPLIT_PATTERN = (
 )
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Entries a worker keeps of each memo before it starts afresh.
-MEMO_ENTRIES = 800_000
+MEMO_ENTRIES = 250_000
 #: Longest byte string and longest word that are worth remembering.
-MEMO_BYTES, MEMO_CHARS = 16, 64
+MEMO_BYTES, MEMO_CHARS = 8, 32
 #: Ids decoded at a leaf of the concatenation tree.
 LEAF_IDS = 4096
 
@@ -74,6 +74,7 @@ class ByteBpe:
         self.split = regex.compile(pattern).findall
         self.merged: dict[bytes, tuple[int, ...]] = {}
         self.seams: dict[tuple[int, int], tuple[int, ...]] = {}
+        self.matches: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}
 
     def merge(self, data: bytes) -> tuple[int, ...]:
@@ -127,8 +128,10 @@ class ByteBpe:
         """The encoding of two encoded strings' concatenation."""
         if not left or not right:
             return left or right
-        before, after = len(left) - 1, 1  # the window is left[before:] + right[:after]
         window = self.seam(left[-1], right[0])
+        if window == (left[-1], right[0]):
+            return left + right
+        before, after = len(left) - 1, 1  # the window is left[before:] + right[:after]
         step = 1
         while True:
             left_holds = before == 0 or self.stable(left[before - 1], window[0])
@@ -157,14 +160,20 @@ class ByteBpe:
                 remember(self.merged, data, found)
         return found
 
+    def pack_match(self, match: str) -> bytes:
+        """The packed ids of one match of the split pattern."""
+        data = match.encode()
+        whole = self.ranks.get(data)
+        ids = self.encode_bytes(data) if whole is None else (whole,)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(match) <= MEMO_CHARS:
+            remember(self.matches, match, packed)
+        return packed
+
     def pack(self, text: str) -> bytes:
         """The packed ids of a text, match by match."""
-        ids: list[int] = []
-        for match in self.split(text):
-            data = match.encode()
-            whole = self.ranks.get(data)
-            ids += self.encode_bytes(data) if whole is None else (whole,)
-        return struct.pack(f"<{len(ids)}I", *ids)
+        known, pack = self.matches.get, self.pack_match
+        return b"".join([known(match) or pack(match) for match in self.split(text)])
 
     def pack_spaced(self, word: str) -> bytes:
         """The packed ids of a space and the word after it."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import bpe, langid, packing, quality, rules, secrets
+from cinesift.llm import bpe, dedup, langid, packing, quality, rules, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,9 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.spans_text(of_kinds(*secrets.PATTERN_KINDS)), 256).alias("base_sha256"),
         secrets.spans_text(F.col("found")).alias("spans"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it is the one to keep."""
+    groups = dedup.near_duplicate_groups(_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))

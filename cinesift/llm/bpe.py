@@ -74,7 +74,6 @@ class ByteBpe:
         self.split = regex.compile(pattern).findall
         self.merged: dict[bytes, tuple[int, ...]] = {}
         self.seams: dict[tuple[int, int], tuple[int, ...]] = {}
-        self.matches: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}
 
     def merge(self, data: bytes) -> tuple[int, ...]:
@@ -160,20 +159,14 @@ class ByteBpe:
                 remember(self.merged, data, found)
         return found
 
-    def pack_match(self, match: str) -> bytes:
-        """The packed ids of one match of the split pattern."""
-        data = match.encode()
-        whole = self.ranks.get(data)
-        ids = self.encode_bytes(data) if whole is None else (whole,)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(match) <= MEMO_CHARS:
-            remember(self.matches, match, packed)
-        return packed
-
     def pack(self, text: str) -> bytes:
         """The packed ids of a text, match by match."""
-        known, pack = self.matches.get, self.pack_match
-        return b"".join([known(match) or pack(match) for match in self.split(text)])
+        ids: list[int] = []
+        for match in self.split(text):
+            data = match.encode()
+            whole = self.ranks.get(data)
+            ids += self.encode_bytes(data) if whole is None else (whole,)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def pack_spaced(self, word: str) -> bytes:
         """The packed ids of a space and the word after it."""
@@ -244,6 +237,25 @@ def decode(ids: Column | str, rank_file: bytes) -> Column:
     return data(ids)
 
 
+def round_trip(text: Column | str, rank_file: bytes) -> Column:
+    """A struct of each whole text's packed ``ids`` and the bytes ``decoded`` from them.
+
+    The same as ``encode`` followed by ``decode``, but one Python process does
+    both, which halves the memory of a task.
+    """
+    kind = pa.struct([("ids", pa.binary()), ("decoded", pa.binary())])
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = vocabulary(rank_file)
+        for batch in batches:
+            ids = pa.array((bpe.encode(t.as_py() or "") for t in batch), pa.binary())
+            decoded = pa.array((bpe.decode(p.as_py()) for p in ids), pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], fields=list(kind))
+
+    return both(text)
+
+
 def token_count(ids: Column | str) -> Column:
     """Number of tokens in a packed id column."""
     return (F.octet_length(ids) / 4).cast("long")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import bpe, dedup, langid, packing, quality, rules, secrets
+from cinesift.llm import bpe, dedup, langid, packing, quality, rules, secrets, topk, urls, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,14 +25,13 @@ def _fold(folds: int) -> Column:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
-    ranks = bpe.read_ranks()
     docs = _table(spark, data_dir, "documents")
-    ids = docs.select("doc_id", bpe.encode("text", ranks).alias("ids"))
-    return ids.withColumn("decoded", bpe.decode("ids", ranks)).select(
+    coded = docs.select("doc_id", bpe.round_trip("text", bpe.read_ranks()).alias("coded"))
+    return coded.select(
         "doc_id",
-        bpe.token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        bpe.token_count("coded.ids").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -102,3 +101,27 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
     groups = dedup.near_duplicate_groups(_table(spark, data_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best-scoring other vectors for every fiftieth, components in steps of 1/256."""
+    rows = _table(spark, data_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = rows.where(finite).select("vec_id", steps.alias("vector"))
+    return topk.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's url."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return urls.judge(pages).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, read them back, and list the records."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", F.col("html").alias("payload"))
+    folder = warc.write(pages)
+    return warc.read(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

@@ -10,6 +10,7 @@ used, which all executors share.
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,11 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder that every run of one job over one input folder shares."""
+    return f"{output_root(spark)}/{name}-{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` so later stages see fixed partitions and values."""
     checkpoint_root(df.sparkSession)

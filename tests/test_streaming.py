@@ -52,3 +52,30 @@ def test_search_stream_resumes_and_dedupes(spark, sf001):
     got = jobs.read_answers(spark, sink, jobs.SEARCH_ANSWERS)
     want = search_log.answer(films, log)
     assert_same_rows(got.collect(), want.collect(), "streamed search answers")
+
+
+def test_requests_are_answered_once_however_late_they_arrive(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-late-")
+    landing, sink, progress = (os.path.join(work, p) for p in ("landing", "answers", "progress"))
+    log = spark.read.parquet(table_path(sf001, "search_requests"))
+    films = load_films(spark, sf001)
+    # Made-up rows: one search that any film meets, logged in March, and one logged two months earlier.
+    asked = log.limit(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in log.schema if not f.name.endswith(("_id", "_at"))]
+    )
+
+    def row(request_id, day):
+        times = {name: F.lit(day).cast(log.schema[name].dataType) for name in ("requested_at", "logged_at")}
+        return asked.withColumns({"request_id": F.lit(request_id).cast("long"), **times}).select(log.columns)
+
+    def run():
+        jobs.search_stream(spark, films, landing, log.schema, sink, progress).awaitTermination()
+
+    _land(row(1, "2026-03-02"), landing, 1)
+    run()
+    _land(row(2, "2026-01-01").unionByName(row(1, "2026-03-02")), landing, 1)
+    run()
+    got = jobs.read_answers(spark, sink, jobs.SEARCH_ANSWERS)
+    assert {r["request_id"]: r["count"] for r in got.groupBy("request_id").count().collect()} == dict.fromkeys(
+        (1, 2), films.count()
+    )

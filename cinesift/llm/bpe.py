@@ -38,7 +38,7 @@ SPLIT_PATTERN = (
 )
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Entries a worker keeps of each memo before it starts afresh.
-MEMO_ENTRIES = 250_000
+MEMO_ENTRIES = 500_000
 #: Longest byte string and longest word that are worth remembering.
 MEMO_BYTES, MEMO_CHARS = 8, 32
 #: Ids decoded at a leaf of the concatenation tree.
@@ -127,8 +127,9 @@ class ByteBpe:
         """The encoding of two encoded strings' concatenation."""
         if not left or not right:
             return left or right
-        window = self.seam(left[-1], right[0])
-        if window == (left[-1], right[0]):
+        ends = left[-1], right[0]
+        window = self.seams.get(ends) or self.seam(*ends)
+        if window == ends:
             return left + right
         before, after = len(left) - 1, 1  # the window is left[before:] + right[:after]
         step = 1
@@ -161,8 +162,11 @@ class ByteBpe:
 
     def pack(self, text: str) -> bytes:
         """The packed ids of a text, match by match."""
+        return self.pack_matches(self.split(text))
+
+    def pack_matches(self, matches: list[str]) -> bytes:
         ids: list[int] = []
-        for match in self.split(text):
+        for match in matches:
             data = match.encode()
             whole = self.ranks.get(data)
             ids += self.encode_bytes(data) if whole is None else (whole,)
@@ -170,7 +174,8 @@ class ByteBpe:
 
     def pack_spaced(self, word: str) -> bytes:
         """The packed ids of a space and the word after it."""
-        packed = self.pack(" " + word)
+        spaced = " " + word
+        packed = self.pack_matches([spaced]) if word.isalpha() else self.pack(spaced)
         if len(word) <= MEMO_CHARS:
             remember(self.spaced, word, packed)
         return packed

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinesift.functions.tokens import labels as film_labels
 from cinesift.functions.tokens import slugify, split_tokens
 
 LABEL = "genre"
@@ -59,6 +60,20 @@ def genre_counts(films: DataFrame) -> DataFrame:
     )
 
 
+def genre_pair_counts(films: DataFrame) -> DataFrame:
+    """Films carrying both labels of each pair; ``genre_a`` is the smaller by code point.
+
+    A film's pairs are unfolded one label at a time, so a film with very many
+    labels needs no more memory than its label list.
+    """
+    one = films.select(film_labels(F.col("genres")).alias("labels")).select(
+        "labels", F.explode("labels").alias("genre_a")
+    )
+    later = F.filter("labels", lambda label: label > F.col("genre_a"))
+    pairs = one.select("genre_a", F.explode(later).alias("genre_b"))
+    return pairs.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("films"))
+
+
 def genre_subset(films: DataFrame, label: str) -> DataFrame:
     """The films rows of one label, one copy per occurrence, no helper columns."""
     exploded = films.select("*", F.explode(split_tokens(F.col("genres"))).alias(LABEL))

@@ -47,59 +47,66 @@ def suite_checks(check_specs: DataFrame, suite_name: str) -> list[Check]:
     return [Check(int(r["check_id"]), r["check_name"], r["column_name"]) for r in rows]
 
 
-def _row(check: Check | None, column: str, row_count: F.Column, unexpected: F.Column) -> list:
-    head = []
-    if check is not None:
-        head = [
-            F.lit(check.check_id).cast("long").alias("check_id"),
-            F.lit(check.check_name).alias("check_name"),
-        ]
-    return [
-        *head,
-        F.lit(column).alias("column_name"),
-        row_count.cast("long").alias("row_count"),
-        unexpected.cast("long").alias("unexpected_count"),
-        (unexpected == 0).alias("success"),
+def _report(checks: list[Check], by: list[str], total: F.Column, bad: list[F.Column]) -> list[F.Column]:
+    """Group columns, then one report row per check from a row of counts."""
+    rows = [
+        F.struct(
+            F.lit(c.check_id).cast("long").alias("check_id"),
+            F.lit(c.check_name).alias("check_name"),
+            F.lit(c.column_name).alias("column_name"),
+            total.cast("long").alias("row_count"),
+            n.cast("long").alias("unexpected_count"),
+            (n == 0).alias("success"),
+        )
+        for c, n in zip(checks, bad)
     ]
+    return [*(F.col(b) for b in by), F.inline(F.array(*rows))]
 
 
-def not_null(table: DataFrame, column: str, check: Check | None = None) -> DataFrame:
-    """One row: rows in ``table`` and rows whose ``column`` is NULL."""
-    counted = table.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(f"`{column}`").isNull()).alias("bad")
+def _not_null(table: DataFrame, checks: list[Check], by: list[str]) -> DataFrame:
+    # The counts stay in one row until they are unfolded, so the table is read once.
+    nulls = [
+        F.count_if(F.col(f"`{c.column_name}`").isNull()).alias(f"__bad{i}")
+        for i, c in enumerate(checks)
+    ]
+    counted = table.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"), *nulls)
+    bad = [F.col(f"__bad{i}") for i in range(len(checks))]
+    return counted.select(*_report(checks, by, F.col("__n"), bad))
+
+
+def _unique(table: DataFrame, check: Check, by: list[str]) -> DataFrame:
+    value = F.col(f"`{check.column_name}`").alias("__value")
+    per_value = table.groupBy(*by, value).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = F.when(F.col("__value").isNotNull() & (F.col("__n") >= 2), F.col("__n"))
+    counted = per_value.groupBy(*by).agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("__rows"),
+        F.coalesce(F.sum(repeated), F.lit(0)).alias("__bad"),
     )
-    return counted.select(*_row(check, column, F.col("n"), F.col("bad")))
+    return counted.select(*_report([check], by, F.col("__rows"), [F.col("__bad")]))
+
+
+def not_null(table: DataFrame, column: str) -> DataFrame:
+    """One row: rows in ``table`` and rows whose ``column`` is NULL."""
+    return _not_null(table, [Check(0, "not_null", column)], []).drop("check_id", "check_name")
 
 
-def unique(table: DataFrame, column: str, check: Check | None = None) -> DataFrame:
+def unique(table: DataFrame, column: str) -> DataFrame:
     """One row: rows in ``table`` and rows whose non-NULL value repeats."""
-    c = F.col(f"`{column}`")
-    per_value = table.groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    counted = per_value.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
-        F.coalesce(
-            F.sum(F.when(F.col("v").isNotNull() & (F.col("n") >= 2), F.col("n"))), F.lit(0)
-        ).alias("bad"),
-    )
-    return counted.select(*_row(check, column, F.col("n"), F.col("bad")))
-
-
-def run_checks(table: DataFrame, checks: list[Check]) -> DataFrame:
-    """The report of ``checks`` on ``table``, one row per check."""
-    parts: list[DataFrame] = []
-    null_checks = [c for c in checks if c.check_name == "not_null"]
-    if null_checks:
-        aggs = [F.count(F.lit(1)).alias("__n")]
-        aggs += [
-            F.count_if(F.col(f"`{c.column_name}`").isNull()).alias(f"__bad{i}")
-            for i, c in enumerate(null_checks)
-        ]
-        counted = table.agg(*aggs)
-        for i, c in enumerate(null_checks):
-            parts.append(counted.select(*_row(c, c.column_name, F.col("__n"), F.col(f"__bad{i}"))))
+    return _unique(table, Check(0, "unique", column), []).drop("check_id", "check_name")
+
+
+def run_checks(table: DataFrame, checks: list[Check], by: str | None = None) -> DataFrame:
+    """The report of ``checks`` on ``table``, one row per check.
+
+    With ``by``, every value of that column is checked as a table of its own and
+    leads its report rows.
+    """
+    groups = [by] if by else []
+    nulls = [c for c in checks if c.check_name == "not_null"]
+    parts = [_not_null(table, nulls, groups)] if nulls else []
     for c in checks:
         if c.check_name == "unique":
-            parts.append(unique(table, c.column_name, c))
+            parts.append(_unique(table, c, groups))
         elif c.check_name != "not_null":
             raise ValueError(f"unknown check {c.check_name!r} (check {c.check_id})")
     if not parts:
@@ -107,4 +114,4 @@ def run_checks(table: DataFrame, checks: list[Check]) -> DataFrame:
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return report.select(*REPORT_COLUMNS)
+    return report.select(*groups, *REPORT_COLUMNS)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cinesift.functions import scoring
 from cinesift.functions.tokens import labels
+from cinesift.operators.ids import ranked_ids
 from cinesift.operators.ingest import FILMS_COLUMNS
 
 F_ = "f_"  # prefix of a compared film's features
@@ -84,3 +85,30 @@ def weighted_scores(films: DataFrame, target_id: int) -> DataFrame:
     """The weighted score of every other film, candidate or not, no threshold."""
     pairs = _with_target(films, target_id, F.lit(True), ["id"])
     return pairs.select("id", scoring.similarity(F_, T_).alias("similarity"))
+
+
+def explained(films: DataFrame, target_id: int, threshold: float = 50.0) -> DataFrame:
+    """The matches of ``similar_to`` with their rank and the points each field brought.
+
+    Ranks come from range partitions, so no task holds all matches.
+    """
+    pairs = _with_target(films, target_id, shares_label(), ["id", "title"])
+    terms = scoring.terms(F_, T_)
+    points = [
+        (F.lit(100.0 * weight) * terms[field]).alias(f"{field}_points")
+        for field, weight in scoring.WEIGHTS
+    ]
+    scored = pairs.select("id", "title", scoring.similarity(F_, T_).alias("similarity"), *points)
+    matches = scored.where(F.col("similarity") >= F.lit(float(threshold)))
+    best_first = F.struct((-F.col("similarity")).alias("s"), F.col("id").alias("i"))
+    ranked = ranked_ids(matches.withColumn("__order", best_first), "__order", "__at")
+    return ranked.select(
+        (F.col("__at") + 1).cast("int").alias("rank"),
+        "id",
+        "title",
+        "similarity",
+        *[
+            f"{field}_points"
+            for field in ("title", "director", "genres", "cast", "country", "year", "adult")
+        ],
+    )

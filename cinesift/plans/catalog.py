@@ -139,12 +139,20 @@ def conform_to(spark: SparkSession, data_dir: str, schema_name: str = "films_nar
 
 
 def films_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film as one JSON record; the records are written as JSON Lines text."""
-    films = load_films(spark, data_dir)
-    records = films.select("id", tables.json_record(ingest.FILMS_COLUMNS).alias("json"))
+    """Each film as one JSON record, as written to a folder of JSON files."""
     path = fresh_output_dir(spark, "films-json")
-    records.select("json").write.mode("overwrite").text(path)
+    tables.write_json_records(load_films(spark, data_dir).select(*ingest.FILMS_COLUMNS), path)
     written = spark.read.text(path).withColumnRenamed("value", "json")
-    return written.select(
-        F.get_json_object("json", "$.id").cast("long").alias("id"), F.col("json")
-    )
+    return written.select(F.get_json_object("json", "$.id").cast("long").alias("id"), "json")
+
+
+def import_csv(spark: SparkSession, csv_path: str, schema_fields: DataFrame) -> DataFrame:
+    """Import a CSV export as the films table and return the written table.
+
+    Records are numbered in file order where the export has no line numbers.
+    """
+    films_schema = schema.schema_struct(schema_fields, FILMS_SCHEMA)
+    raw = raw_source.read_raw_csv(spark, csv_path, multiLine=True)
+    films = ingest.import_films(raw, films_schema)
+    result = write_films(films, f"{fresh_output_dir(spark, 'import-csv')}/films")
+    return spark.read.parquet(result.path)

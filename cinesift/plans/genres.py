@@ -52,6 +52,11 @@ def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.genre_counts(load_films(spark, data_dir))
 
 
+def genre_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films carrying each pair of labels, to see which labels a split should salt."""
+    return labels.genre_pair_counts(load_films(spark, data_dir))
+
+
 def genre_subset(spark: SparkSession, data_dir: str, label: str = "Drama") -> DataFrame:
     """The films rows of one label, one per occurrence."""
     return labels.genre_subset(load_films(spark, data_dir), label)

@@ -8,25 +8,12 @@ records and returned as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from cinesift.operators import quality
+from cinesift.operators import profile, quality
 from cinesift.plans import catalog, genres
 from cinesift.session import fresh_output_dir
 from cinesift.sources import tables
 
-REPORT_SCHEMA = StructType(
-    [
-        StructField("check_id", LongType()),
-        StructField("check_name", StringType()),
-        StructField("column_name", StringType()),
-        StructField("row_count", LongType()),
-        StructField("unexpected_count", LongType()),
-        StructField("success", BooleanType()),
-    ]
-)
-
 
 def _checks(spark: SparkSession, data_dir: str, suite: str) -> list[quality.Check]:
     specs = spark.read.parquet(catalog.table_path(data_dir, "check_specs"))
@@ -36,7 +23,7 @@ def _checks(spark: SparkSession, data_dir: str, suite: str) -> list[quality.Chec
 def save_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
     """Write ``report`` as JSON records and return it read back."""
     tables.write_json_records(report, path)
-    return spark.read.schema(REPORT_SCHEMA).json(path)
+    return spark.read.schema(report.schema).json(path)
 
 
 def validate(spark: SparkSession, table: DataFrame, data_dir: str, suite: str, name: str) -> DataFrame:
@@ -62,6 +49,18 @@ def validate_film_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(spark, raw, data_dir, "raw_suite", "raw-report")
 
 
+def validate_genre_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films_suite checks on every label's subset of the split catalogue."""
+    subsets = genres.split_by_genre(spark, data_dir)
+    report = quality.run_checks(subsets, _checks(spark, data_dir, "films_suite"), by="genre")
+    return save_report(spark, report, fresh_output_dir(spark, "subsets-report"))
+
+
+def profile_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, range and most frequent value of every catalogue column."""
+    return profile.profile(catalog.load_films(spark, data_dir))
+
+
 def source_id_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the raw export lacking an upstream key."""
     raw = spark.read.parquet(catalog.table_path(data_dir, "film_rows"))

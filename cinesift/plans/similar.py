@@ -23,6 +23,13 @@ def similar_films(
     return similarity.similar_to(load_films(spark, data_dir), film_id, threshold)
 
 
+def similar_films_explained(
+    spark: SparkSession, data_dir: str, film_id: int = 1, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The ranking of films like ``film_id`` with the points each field brought."""
+    return similarity.explained(load_films(spark, data_dir), film_id, threshold)
+
+
 def similarity_candidates(spark: SparkSession, data_dir: str, film_id: int = 1) -> DataFrame:
     """Films sharing at least one label with ``film_id``."""
     return similarity.candidates(load_films(spark, data_dir), film_id)

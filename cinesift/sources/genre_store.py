@@ -33,6 +33,11 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DICTIONARY_SCHEMA).json(path)
 
 
+def read_dictionary_array(spark: SparkSession, path: str) -> DataFrame:
+    """A dictionary saved as one JSON array, which may span many lines."""
+    return spark.read.schema(DICTIONARY_SCHEMA).option("multiLine", True).json(path)
+
+
 def write_split(rows: DataFrame, path: str) -> None:
     """Replace the partitioned dataset at ``path`` with ``rows`` (which carry ``genre``).
 

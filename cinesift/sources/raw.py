@@ -1,7 +1,7 @@
 """Readers for the raw catalogue export.
 
 The export carries nine catalogue columns as text plus an ordering key
-(``line_no``).  Columns are found by name in any order, every value stays
+(``line_no``), which a plain CSV export may lack.  Columns are found by name in any order, every value stays
 the exact raw text, and anything else in the export is dropped.  A missing
 catalogue column is an error rather than a column of NULLs, because a
 renamed upstream field would otherwise silently empty a whole attribute.
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinesift.operators.ids import ranked_ids
+
 # The catalogue columns of a raw export, in the order the films table uses.
 RAW_COLUMNS = [
     "title",
@@ -46,16 +48,35 @@ def read_film_rows(spark: SparkSession, path: str, key: str = "line_no") -> Data
 def read_raw_csv(
     spark: SparkSession, path: str, key: str = "line_no", **options: object
 ) -> DataFrame:
-    """Read a CSV export with a header, every field as text.
+    """Read a CSV export with a header, every field as text; empty fields are NULL.
 
     Type inference is off so values such as ``007`` or ``2019.0`` keep their
-    text.  ``options`` pass through to the CSV reader; use ``escape='"'``
-    with ``multiLine=True`` for files whose quoted fields hold newlines
+    text.  Where the export has no ``key`` column, records get their position in
+    the whole export, files ordered by name.  ``options`` pass through to the CSV
+    reader; use ``multiLine=True`` for files whose quoted fields hold newlines
     (``multiLine`` stops a file from being split, so it stays opt-in).
     """
-    reader = spark.read.option("header", True).option("inferSchema", False)
-    reader = reader.option("ignoreLeadingWhiteSpace", False)
-    reader = reader.option("ignoreTrailingWhiteSpace", False)
-    for name, value in options.items():
-        reader = reader.option(name, value)
-    return select_raw(reader.csv(path), key)
+    settings = {
+        "header": True,
+        "inferSchema": False,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        **options,
+    }
+    table = spark.read.options(**settings).csv(path)
+    if key not in table.columns:
+        table = in_file_order(table, key)
+    raw = select_raw(table, key)
+    return raw.select(key, *[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in RAW_COLUMNS])
+
+
+def in_file_order(table: DataFrame, key: str) -> DataFrame:
+    """Number the rows of a file scan from 0, by file name and place in the file."""
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        # Grows along each task's rows, and a block is read by one task.
+        F.monotonically_increasing_id().alias("row"),
+    )
+    return ranked_ids(table.select("*", place.alias("__place")), "__place", key).drop("__place")

@@ -116,11 +116,11 @@ def test_search_log_matches_one_search_at_a_time(spark):
     films = spark.createDataFrame(random_films(6, 60), FILMS_SCHEMA)
     requests = random_requests(7, 40)
     log = spark.createDataFrame(requests + requests[:5], REQUEST_SCHEMA)
-    spark.conf.set("cinesift.skew.rowsPerTask", "5")
+    spark.conf.set("cinesift.skew.pairsPerTask", "25")
     try:
         got = {(r[0], r[1]) for r in search_log.answer(films, log).collect()}
     finally:
-        spark.conf.unset("cinesift.skew.rowsPerTask")
+        spark.conf.unset("cinesift.skew.pairsPerTask")
     want = set()
     for r in requests:
         query = FacetQuery(directors=r[1], countries=r[2], genres=r[3], cast=r[4], adult=r[5],

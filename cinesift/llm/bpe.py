@@ -19,6 +19,7 @@ binary column: Spark can hash, measure and slice such a column natively, and
 from __future__ import annotations
 
 import base64
+import gc
 import heapq
 import os
 import re
@@ -58,24 +59,29 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
 LOOSE_SPACE = re.compile(r" (?!\S)").search
 
 
-def remember(memo: dict, key: object, value: object) -> None:
-    """Keep an entry, emptying a full memo first."""
-    if len(memo) >= MEMO_ENTRIES:
-        memo.clear()
-    memo[key] = value
-
-
 class ByteBpe:
     """A vocabulary of byte strings with merge ranks; ranks are the token ids."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self,
+        ranks: dict[bytes, int],
+        pattern: str = SPLIT_PATTERN,
+        memo_entries: int = MEMO_ENTRIES,
+    ):
         self.ranks = ranks
+        self.memo_entries = memo_entries
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.merged: dict[bytes, tuple[int, ...]] = {}
         self.seams: dict[tuple[int, int], tuple[int, ...]] = {}
         self.spaced: dict[str, bytes] = {}
 
+    def remember(self, memo: dict, key: object, value: object) -> None:
+        """Keep an entry, emptying a full memo first."""
+        if len(memo) >= self.memo_entries:
+            memo.clear()
+        memo[key] = value
+
     def merge(self, data: bytes) -> tuple[int, ...]:
         """Encode by merging the lowest-ranked, leftmost pair until none is left."""
         ranks, size = self.ranks, len(data)
@@ -107,7 +113,7 @@ class ByteBpe:
         found = self.seams.get((left, right))
         if found is None:
             found = self.merge(self.tokens[left] + self.tokens[right])
-            remember(self.seams, (left, right), found)
+            self.remember(self.seams, (left, right), found)
         return found
 
     def window(self, tokens: tuple[int, ...]) -> tuple[int, ...]:
@@ -117,7 +123,7 @@ class ByteBpe:
         if found is None:
             found = self.merge(data)
             if len(data) <= MEMO_BYTES:
-                remember(self.merged, data, found)
+                self.remember(self.merged, data, found)
         return found
 
     def stable(self, left: int, right: int) -> bool:
@@ -157,7 +163,7 @@ class ByteBpe:
                 half = 1 << ((len(data) - 1).bit_length() - 1)
                 found = self.join(self.encode_bytes(data[:half]), self.encode_bytes(data[half:]))
             if len(data) <= MEMO_BYTES:
-                remember(self.merged, data, found)
+                self.remember(self.merged, data, found)
         return found
 
     def pack(self, text: str) -> bytes:
@@ -177,7 +183,7 @@ class ByteBpe:
         spaced = " " + word
         packed = self.pack_matches([spaced]) if word.isalpha() else self.pack(spaced)
         if len(word) <= MEMO_CHARS:
-            remember(self.spaced, word, packed)
+            self.remember(self.spaced, word, packed)
         return packed
 
     def encode(self, text: str) -> bytes:
@@ -206,10 +212,18 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def vocabulary(rank_file: bytes) -> ByteBpe:
+def vocabulary(rank_file: bytes, memo_entries: int = MEMO_ENTRIES) -> ByteBpe:
     """The vocabulary of a rank file; a worker parses it once and keeps its memos."""
     lines = (line.split() for line in rank_file.splitlines() if line.strip())
-    return ByteBpe({base64.b64decode(token): int(rank) for token, rank in lines})
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return ByteBpe(ranks, memo_entries=memo_entries)
+
+
+def forget() -> None:
+    """Free the vocabularies and memos that a reused worker still holds from earlier tasks."""
+    if vocabulary.cache_info().currsize:
+        vocabulary.cache_clear()
+        gc.collect()
 
 
 def encode(text: Column | str, rank_file: bytes) -> Column:

@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cinesift.llm.bpe import vocabulary
+from cinesift.llm.bpe import MEMO_ENTRIES, vocabulary
 from cinesift.session import checkpoint_root
 
 SEQUENCE_TOKENS = 1024
 #: Id that ends each document's tokens.
 END_ID = 2
+#: Documents whose pieces a task holds before it passes them on.
+HELD_DOCS = 1000
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -44,22 +46,24 @@ def pieces(
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = END_ID,
     keep_ids: bool = True,
+    memo_entries: int = MEMO_ENTRIES,
 ) -> DataFrame:
     """Tokenise (doc_id, text) and cut it into pieces of at most ``capacity`` tokens.
 
     A null text is empty, so its document is the end id alone.  ``ids`` holds a
     piece's tokens as packed little-endian unsigned 32-bit integers, or is null
     with ``keep_ids`` off; ``ids_crc32`` is their checksum.  ``block`` and
-    ``place`` number the pieces of one length within a block of rows.
+    ``place`` number the pieces of one length within a block of rows.  Fewer
+    ``memo_entries`` save memory and cost time.
     """
     end = int(end_id).to_bytes(4, "little")
 
     def cut_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = vocabulary(rank_file)
+        bpe = vocabulary(rank_file, memo_entries)
         for batch in batches:
             # One block is one batch; its name only has to be unlike all others.
             block, seen, rows = uuid.uuid4().hex, [0] * (capacity + 1), []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for at, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"]), 1):
                 ids = bpe.encode(text or "") + end
                 for number, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     own = ids[4 * start : 4 * (start + length)]
@@ -69,6 +73,9 @@ def pieces(
                         + (block, seen[length])
                     )
                     seen[length] += 1
+                if at % HELD_DOCS == 0:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows = []
             yield pd.DataFrame(rows, columns=names)
 
     schema = StructType(

@@ -33,8 +33,12 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
+#: A line break as JSON and source code write it: a backslash, or several, and a letter.
+_ESCAPED_BREAK = re.compile(r"(?:\\+r)?\\+n")
+_BREAK = rf"(?:\r?\n|{_ESCAPED_BREAK.pattern})"
 _BASE64 = re.compile(
-    r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{40,})*(?:\r?\n[A-Za-z0-9+/]+)?={0,2}"
+    r"(?:(?<=\\n)|(?<![A-Za-z0-9+/])(?!(?<=\\)n))"
+    rf"[A-Za-z0-9+/]{{40,}}(?:{_BREAK}[A-Za-z0-9+/]{{40,}})*(?:{_BREAK}[A-Za-z0-9+/]+)?={{0,2}}"
 )
 _HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){40,}")
 _TOKEN = re.compile(r"(?<![\w-])eyJ[\w-]+\.eyJ[\w-]+\.[\w-]*", re.ASCII)
@@ -89,6 +93,7 @@ def private_key_size(data: bytes) -> int:
 
 def _base64_key_end(run: str) -> int:
     """Characters of an encoded private key at the start of ``run``, or 0."""
+    run = _ESCAPED_BREAK.sub(lambda found: " " * len(found[0]), run)
     packed = "".join(run.split()).rstrip("=")
     usable = len(packed) - (len(packed) % 4 == 1)
     size = private_key_size(base64.b64decode(packed[:usable] + "=" * (-usable % 4)))

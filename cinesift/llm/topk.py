@@ -106,10 +106,12 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables hold ``vec_id`` and an integer array ``vector``.  Rows with the
     query's own id are left out.  Vectors that are null or hold nulls take no
     part; shorter vectors count as padded with zeros.  Scores are exact up to
-    2**53.
+    2**53.  A repeated query id is answered once, for the smallest of its vectors;
+    a row repeated in ``rows`` takes a rank for each copy.
     """
     whole = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     rows, queries = (t.where(whole).select("vec_id", "vector") for t in (rows, queries))
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     trees = rows.count() // TREE_ROWS + 1
     blocks = queries.count() // QUERY_ROWS + 1
 

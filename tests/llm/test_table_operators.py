@@ -33,6 +33,13 @@ def test_search_with_fewer_rows_than_asked_for(spark):
     assert topk.top_k(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_repeated_query_rows_are_answered_once(spark):
+    table = spark.createDataFrame([(i, [i]) for i in range(1, 9)], "vec_id long, vector array<long>")
+    asked = table.where("vec_id = 1")
+    got = topk.top_k(table, asked.unionByName(asked), 4).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [8, 7, 6, 5]
+
+
 def test_rules_and_link_neighbourhood(spark):
     bad = '<a href="https://farm.org/x">'
     rows = [

@@ -1,13 +1,13 @@
 """URL filters: allow and block rules, and trust spread over links between hosts.
 
 Rules decide the urls they fit.  For the others, hosts are judged by their
-neighbourhood.  Trust starts at hosts whose pages the rules mostly allow and
-follows links, as a personalised PageRank; distrust starts at hosts whose pages
-the rules mostly block and runs against the links, since a host that links to
-blocked ones is suspect.  A host with clearly more distrust than trust is blocked.
+neighbourhood.  Trust starts at every host by the share of its pages that the rules
+allow and follows links, as a personalised PageRank; distrust starts by the share
+that they block and runs against the links, since a host that links to blocked
+ones is suspect.  A host with more distrust than trust is blocked.
 
 Two hosts are linked by the addresses in their pages' ``href`` attributes, and
-every host with its parent domain, in both directions.  Everything is built from
+every host with all its parent domains, in both directions.  Everything is built from
 DataFrame functions.
 """
 
@@ -74,9 +74,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     named = F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))))
     linked = pages.where(F.col("html").contains("//")).select(F.col("host").alias("src"), named.alias("dst"))
     linked = linked.select("src", lower_ascii(F.col("dst")).alias("dst"))
-    child = pages.select("host").distinct()
-    parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    up = child.select(F.col("host").alias("src"), parent.alias("dst"))
+    child = pages.select("host", F.split("host", r"\.").alias("names")).distinct()
+    count = F.size("names")
+    parents = F.transform(
+        F.sequence(F.lit(2), count - 1), lambda at: F.array_join(F.slice("names", at, count), ".")
+    )
+    up = child.where(count > 2).select(F.col("host").alias("src"), F.explode(parents).alias("dst"))
     both = up.unionByName(up.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     ends = (F.col("src") != "") & (F.col("dst") != "") & (F.col("src") != F.col("dst"))
     return linked.unionByName(both).where(ends).distinct()
@@ -113,7 +116,7 @@ def blocked_hosts(pages: DataFrame) -> DataFrame:
         )
     )
     kinds = [votes.select(F.lit(k).alias("kind"), "host", F.col(k).alias("mass")) for k in ("trust", "distrust")]
-    seeds = store(reduce(DataFrame.unionByName, kinds).where("host != '' AND mass > 0.5"))
+    seeds = store(reduce(DataFrame.unionByName, kinds).where("host != '' AND mass > 0"))
     links = host_links(pages)
     both = links.select(F.lit("trust").alias("kind"), "src", "dst").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"))

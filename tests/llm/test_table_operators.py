@@ -40,6 +40,14 @@ def test_repeated_query_rows_are_answered_once(spark):
     assert [r["vec_id"] for r in got] == [8, 7, 6, 5]
 
 
+def test_few_blocked_pages_and_distant_parents_decide_for_a_host(spark):
+    addresses = ["shop.net/es/1", "shop.net/a", "shop.net/b", "m.a.shop.net/c", "m.a.other.net/d"]
+    rows = [(i, f"http://{address}", "") for i, address in enumerate(addresses)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in urls.judge(table).collect()}
+    assert got == {0: "block", 1: "block", 2: "block", 3: "block", 4: "allow"}
+
+
 def test_rules_and_link_neighbourhood(spark):
     bad = '<a href="https://farm.org/x">'
     rows = [

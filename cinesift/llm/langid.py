@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 LONGEST_GRAM = 3
 #: N-grams in a language's profile and, at most, in a document's list.
 PROFILE_GRAMS = 400
-#: The answer for texts without a letter.
+#: The answer for texts without a letter, or with none that a profile knows.
 UNDETERMINED = "und"
 #: Distinct n-grams a training task gathers before it passes its counts on.
 HELD_GRAMS = 1_000_000
@@ -68,20 +68,22 @@ class LanguageProfiles:
     def nearest(self, text: str | None) -> tuple[str, float]:
         """The language with the smallest distance, and how clearly it wins.
 
-        The score is 0 if no n-gram is known or two languages tie, and nears 1
-        as the winner's distance becomes small beside the runner-up's.  Texts
-        without a letter, and all texts if no profile exists, are undetermined
-        with score 0.  Ties go to the first language in order.
+        The score is 0 if two languages tie, and nears 1 as the winner's distance
+        becomes small beside the runner-up's.  Texts without an n-gram of letters
+        that a profile knows are undetermined with score 0.  Ties go to the first language in order.
         """
         own = ranked(*gram_counts(text))
         if not len(own) or not self.languages:
             return UNDETERMINED, 0.0
         places = np.arange(len(own))
-        distances = []
+        distances, known = [], False
         for grams, ranks in zip(self.grams, self.ranks):
             at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
+            known |= bool(((grams[at] == own) & (own != ord(" "))).any())
             away = np.where(grams[at] == own, np.abs(ranks[at] - places), PROFILE_GRAMS)
             distances.append(away.sum() / (PROFILE_GRAMS * len(own)))
+        if not known:
+            return UNDETERMINED, 0.0
         best = int(np.argmin(distances))
         others = min((d for i, d in enumerate(distances) if i != best), default=1.0)
         return self.languages[best], float(1 - distances[best] / others) if others else 0.0

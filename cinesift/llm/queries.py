@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import bpe, dedup, langid, packing, quality, rules, secrets, topk, urls, warc
+from cinesift.llm import (
+    bpe, dedup, infilling, langid, manifest, mixing, packing, quality, rules, secrets, topk, urls, warc,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -125,3 +127,39 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def verify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a manifest of the table, checked against a copy with lost line breaks.
+
+    In the copy, half of the documents (by a checksum of the id) have lost the line
+    breaks of their texts; those that had any no longer fold to the root.
+    """
+    docs = _table(spark, data_dir, "documents")
+    lost = F.when(_fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    return manifest.prove(
+        docs, "doc_id", "source", manifest.leaf(*columns, "text"), manifest.leaf(*columns, lost)
+    )
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for infilling, with digests of the output and of the text restored from it."""
+    docs = _table(spark, data_dir, "documents")
+    moved = docs.select("doc_id", infilling.fill_in_middle("text", "doc_id").alias("moved"))
+    restored = infilling.restore(F.col("moved.output"), F.col("moved.form"))
+    return moved.select(
+        "doc_id",
+        *(f"moved.{name}" for name in ("n", "form", "prefix_chars", "middle_chars")),
+        F.sha2(F.col("moved.output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of the sources by weight."""
+    docs = _table(spark, data_dir, "documents")
+    mixed = mixing.mix(docs, mixing.word_count("text"))
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 LONGEST_GRAM = 3
 #: N-grams in a language's profile and, at most, in a document's list.
 PROFILE_GRAMS = 400
-#: The answer for texts without a letter, or with none that a profile knows.
+#: The answer for texts without a letter.
 UNDETERMINED = "und"
 #: Distinct n-grams a training task gathers before it passes its counts on.
 HELD_GRAMS = 1_000_000
@@ -65,16 +65,17 @@ class LanguageProfiles:
     grams: list[np.ndarray]
     ranks: list[np.ndarray]
 
-    def nearest(self, text: str | None) -> tuple[str, float]:
-        """The language with the smallest distance, and how clearly it wins.
+    def nearest(self, text: str | None) -> tuple[str, float, bool]:
+        """The language with the smallest distance, how clearly it wins, and whether it is known at all.
 
         The score is 0 if two languages tie, and nears 1 as the winner's distance
-        becomes small beside the runner-up's.  Texts without an n-gram of letters
-        that a profile knows are undetermined with score 0.  Ties go to the first language in order.
+        becomes small beside the runner-up's.  Ties go to the first language in order.
+        Texts of letters that no profile holds, as in an unknown script, tie too, and
+        are marked as not known.  Texts without a letter are undetermined.
         """
         own = ranked(*gram_counts(text))
         if not len(own) or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, False
         places = np.arange(len(own))
         distances, known = [], False
         for grams, ranks in zip(self.grams, self.ranks):
@@ -82,11 +83,9 @@ class LanguageProfiles:
             known |= bool(((grams[at] == own) & (own != ord(" "))).any())
             away = np.where(grams[at] == own, np.abs(ranks[at] - places), PROFILE_GRAMS)
             distances.append(away.sum() / (PROFILE_GRAMS * len(own)))
-        if not known:
-            return UNDETERMINED, 0.0
         best = int(np.argmin(distances))
         others = min((d for i, d in enumerate(distances) if i != best), default=1.0)
-        return self.languages[best], float(1 - distances[best] / others) if others else 0.0
+        return self.languages[best], float(1 - distances[best] / others) if others else 0.0, known
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,13 +137,14 @@ def train(docs: DataFrame) -> LanguageProfiles:
 
 
 def identify(text: Column | str, profiles: LanguageProfiles) -> Column:
-    """A struct (language, score) for each whole text."""
-    kind = pa.struct([("language", pa.string()), ("score", pa.float64())])
+    """A struct (language, score, known) for each whole text; see ``LanguageProfiles.nearest``."""
+    names = ["language", "score", "known"]
+    kind = pa.struct(zip(names, [pa.string(), pa.float64(), pa.bool_()]))
 
-    @F.arrow_udf("language string, score double")
+    @F.arrow_udf("language string, score double, known boolean")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             found = (profiles.nearest(t.as_py()) for t in batch)
-            yield pa.array(({"language": a, "score": b} for a, b in found), kind)
+            yield pa.array((dict(zip(names, answer)) for answer in found), kind)
 
     return nearest(text)

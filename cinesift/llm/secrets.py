@@ -35,7 +35,10 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 
 #: A line break as JSON and source code write it: a backslash, or several, and a letter.
 _ESCAPED_BREAK = re.compile(r"(?:\\+r)?\\+n")
-_BREAK = rf"(?:\r?\n|{_ESCAPED_BREAK.pattern})"
+#: What may stand before each line of a quoted or indented text.
+_MARGIN = r"[ \t>|#*]*"
+_NO_MARGIN = str.maketrans(">|#*", "    ")
+_BREAK = rf"(?:\r?\n{_MARGIN}|{_ESCAPED_BREAK.pattern})"
 _BASE64 = re.compile(
     r"(?:(?<=\\n)|(?<![A-Za-z0-9+/])(?!(?<=\\)n))"
     rf"[A-Za-z0-9+/]{{40,}}(?:{_BREAK}[A-Za-z0-9+/]{{40,}})*(?:{_BREAK}[A-Za-z0-9+/]+)?={{0,2}}"
@@ -44,9 +47,11 @@ _HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){40,}")
 _TOKEN = re.compile(r"(?<![\w-])eyJ[\w-]+\.eyJ[\w-]+\.[\w-]*", re.ASCII)
 _OPENSSH = b"openssh-key-v1\0"
 _INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
+#: How the names of password-based encryption methods (PKCS #5 and #12) begin.
+_PASSWORD_BASED = (bytes.fromhex("06092a864886f70d0105"), bytes.fromhex("060a2a864886f70d010c01"))
 
 
-def der_element(data: bytes) -> tuple[int, int, int] | None:
+def der_element(data: bytes | memoryview) -> tuple[int, int, int] | None:
     """Tag, start of content and end of the element that ``data`` begins with, if it fits."""
     if len(data) < 2:
         return None
@@ -61,7 +66,7 @@ def der_element(data: bytes) -> tuple[int, int, int] | None:
 
 def der_tags(content: bytes) -> list[int]:
     """Tags of the elements that fill ``content`` exactly; none if they do not."""
-    tags = []
+    tags, content = [], memoryview(content)  # whose slices are not copies
     while content:
         element = der_element(content)
         if element is None:
@@ -74,7 +79,8 @@ def der_tags(content: bytes) -> list[int]:
 def private_key_size(data: bytes) -> int:
     """Bytes of the private key that ``data`` begins with, or 0.
 
-    Knows RSA, elliptic-curve and wrapped (PKCS #8) keys, and OpenSSH's format.
+    Knows RSA, elliptic-curve and wrapped (PKCS #8) keys, encrypted or not, and
+    OpenSSH's format.
     """
     if data.startswith(_OPENSSH):
         at = len(_OPENSSH)
@@ -84,16 +90,17 @@ def private_key_size(data: bytes) -> int:
     outer = der_element(data)
     if outer is None or outer[0] != _SEQUENCE:
         return 0
-    tags = der_tags(data[outer[1] : outer[2]])
+    content = data[outer[1] : outer[2]]
+    tags = der_tags(content)
     rsa = len(tags) >= 9 and set(tags[:9]) == {_INTEGER}
-    return outer[2] if rsa or tags[:2] == [_INTEGER, _OCTETS] or (
-        tags[:3] == [_INTEGER, _SEQUENCE, _OCTETS]
-    ) else 0
+    curve, wrapped = tags[:2] == [_INTEGER, _OCTETS], tags[:3] == [_INTEGER, _SEQUENCE, _OCTETS]
+    encrypted = tags == [_SEQUENCE, _OCTETS] and content[der_element(content)[1] :].startswith(_PASSWORD_BASED)
+    return outer[2] if rsa or curve or wrapped or encrypted else 0
 
 
 def _base64_key_end(run: str) -> int:
     """Characters of an encoded private key at the start of ``run``, or 0."""
-    run = _ESCAPED_BREAK.sub(lambda found: " " * len(found[0]), run)
+    run = _ESCAPED_BREAK.sub(lambda found: " " * len(found[0]), run).translate(_NO_MARGIN)
     packed = "".join(run.split()).rstrip("=")
     usable = len(packed) - (len(packed) % 4 == 1)
     size = private_key_size(base64.b64decode(packed[:usable] + "=" * (-usable % 4)))

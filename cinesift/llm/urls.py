@@ -4,7 +4,8 @@ Rules decide the urls they fit.  For the others, hosts are judged by their
 neighbourhood.  Trust starts at every host by the share of its pages that the rules
 allow and follows links, as a personalised PageRank; distrust starts by the share
 that they block and runs against the links, since a host that links to blocked
-ones is suspect.  A host with more distrust than trust is blocked.
+ones is suspect.  A host is blocked if its distrust exceeds its trust and a base that
+every host has, so a few blocked pages among many don't condemn it.
 
 Two hosts are linked by the addresses in their pages' ``href`` attributes, and
 every host with all its parent domains, in both directions.  Everything is built from
@@ -14,6 +15,7 @@ DataFrame functions.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,11 @@ RULES = (
     ("block", "net/fr/"),
 )
 DAMPING = 0.85
-#: Steps of the propagation; what is left to spread after them is below a fifth.
+#: Share of blocked pages that a host may have without being distrusted.
+TOLERATED = 1 / 3
+#: The ranks have settled when this share of all mass is left to spread.
+SETTLED = 0.01
+#: Steps of the propagation between two written tables.
 STEPS = 10
 #: A host is blocked if its distrust exceeds this many times its trust.
 MARGIN = 1.0
@@ -99,24 +105,26 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     )
     kept = seeds.select("kind", "host", (F.col("mass") * (1 - DAMPING)).alias("rank"))
     rank = seeds.select("kind", "host", F.col("mass").alias("rank"))
-    for _ in range(STEPS):
+    for step in range(1, ceil(log(SETTLED) / log(DAMPING)) + 1):
         passed = rank.join(edges, ["kind", "host"]).select(
             "kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share")).alias("rank")
         )
         rank = passed.unionByName(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        if step % STEPS == 0:
+            rank = store(rank)
     return rank
 
 
 def blocked_hosts(pages: DataFrame) -> DataFrame:
     """Hosts with more distrust than trust, from (host, html, verdict) of every page."""
+    allowed, blocked = (
+        F.avg(F.when(F.col("verdict") == verdict, 1).otherwise(0)) for verdict in ("allow", "block")
+    )
     votes = pages.groupBy("host").agg(
-        *(
-            F.avg(F.when(F.col("verdict") == verdict, 1).otherwise(0)).alias(kind)
-            for kind, verdict in (("trust", "allow"), ("distrust", "block"))
-        )
+        allowed.alias("trust"), F.when(blocked > 0, blocked - TOLERATED).otherwise(0).alias("distrust")
     )
     kinds = [votes.select(F.lit(k).alias("kind"), "host", F.col(k).alias("mass")) for k in ("trust", "distrust")]
-    seeds = store(reduce(DataFrame.unionByName, kinds).where("host != '' AND mass > 0"))
+    seeds = store(reduce(DataFrame.unionByName, kinds).where("host != '' AND mass != 0"))
     links = host_links(pages)
     both = links.select(F.lit("trust").alias("kind"), "src", "dst").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -130,7 +138,8 @@ def judge(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataF
     """``host``, ``path``, ``rule`` and ``verdict`` added to (url, html, ...) rows.
 
     The rule's verdict holds where one fits; else the page is blocked if its host
-    is.  Null urls and urls without a host are allowed.
+    is.  Null urls and urls without a host are allowed.  Columns of ``pages`` with
+    these four names are replaced; repeated rows stay and count as pages of their own.
     """
     placed = pages.withColumns({"host": host("url"), "path": path("url")})
     fitted = placed.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))

@@ -47,10 +47,11 @@ def write(pages: DataFrame, folder: str | None = None) -> str:
     """Write one record for each (page_id, url, payload) row and return the archives' folder.
 
     Payloads are text in UTF-8 or bytes; a null is empty.  Rows without a page id
-    are written but can't be told apart.  Without ``folder``, a new one under the
-    output root is used.
+    are written but can't be told apart; repeated rows give a record each.  Without
+    ``folder``, a new one under the output root is used.
     """
     folder = folder or f"{output_root(pages.sparkSession)}/archives-{uuid.uuid4().hex}"
+    pages = pages.select("page_id", "url", "payload")
     joined = pages.join(store(revisits(pages)), "page_id", "left")
     payload = F.coalesce(F.col("payload").cast("string"), F.lit(""))
     again = F.col("refers_to").isNotNull()
@@ -77,13 +78,18 @@ def write(pages: DataFrame, folder: str | None = None) -> str:
 
 
 def _chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """What follows each opening line up to the next, with its place in the file."""
+    """What follows each opening line up to the next, with its place in the file.
+
+    The rows are stored once, since a later scan may split the files at other places.
+    """
     rows = spark.read.option("lineSep", OPENING).text(folder)
-    return rows.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("part"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value"),
+    return store(
+        rows.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value"),
+        )
     )
 
 
@@ -193,7 +199,8 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 def _record(value: Column) -> list[Column]:
     head = _head(value)
     block = F.octet_length(head) + len(_GAP)
-    http = F.octet_length(_head(F.substring(value.cast("binary"), block + 1, F.lit(4096)).cast("string")))
+    # The HTTP header ends with the record's second gap.
+    http = F.octet_length(F.substring_index(value, _GAP, 2)) - block
     start = block + http + len(_GAP)
     size = _field(head, "Content-Length").cast("long") - http - len(_GAP)
     kind = _field(head, "WARC-Type")

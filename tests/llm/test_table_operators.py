@@ -40,12 +40,44 @@ def test_repeated_query_rows_are_answered_once(spark):
     assert [r["vec_id"] for r in got] == [8, 7, 6, 5]
 
 
-def test_few_blocked_pages_and_distant_parents_decide_for_a_host(spark):
-    addresses = ["shop.net/es/1", "shop.net/a", "shop.net/b", "m.a.shop.net/c", "m.a.other.net/d"]
-    rows = [(i, f"http://{address}", "") for i, address in enumerate(addresses)]
-    table = spark.createDataFrame(rows, "page_id long, url string, html string")
-    got = {r["page_id"]: r["verdict"] for r in urls.judge(table).collect()}
-    assert got == {0: "block", 1: "block", 2: "block", 3: "block", 4: "allow"}
+def test_hosts_are_blocked_for_most_of_their_pages_or_their_neighbours(spark):
+    """A host with one blocked page of 50 is allowed; a mostly blocked one and its neighbours are not."""
+    addresses = ["shop.net/es/1"] + [f"shop.net/{i}" for i in range(49)]
+    addresses += [f"farm.net/fr/{i}" for i in range(30)] + ["farm.net/a", "m.a.farm.net/b", "m.a.shop.net/c", "m.a.other.net/d"]
+    rows = [(f"http://{address}", "") for address in addresses] + [("http://friend.org/", "<a href='//farm.net/'>")]
+    judged = urls.judge(spark.createDataFrame(rows, "url string, html string"))
+    got = {r["url"].partition("://")[2]: r["verdict"] for r in judged.collect()}
+    assert {address for address, verdict in got.items() if verdict == "block"} == {
+        "shop.net/es/1", *(f"farm.net/fr/{i}" for i in range(30)), "farm.net/a", "m.a.farm.net/b", "friend.org/"
+    }
+
+
+def test_tables_without_pages(spark):
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    assert urls.judge(empty).count() == 0
+    folder = warc.write(empty.withColumnRenamed("html", "payload"))
+    assert warc.read(spark, folder).count() == 0
+
+
+def test_records_stay_whole_if_files_are_split_anew_and_headers_are_long(spark, tmp_path):
+    """The archive and its servers' headers are made up for this test."""
+    payloads = [f"{i} " * 300 + warc._GAP for i in range(300)]
+    rows = []
+    for i, payload in enumerate(payloads):
+        block = f"HTTP/1.1 200 OK\r\nCookie: {'x' * 10_000}{warc._GAP}{payload}"
+        head = f"WARC-Type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\nContent-Length: {len(block)}"
+        rows.append(f"{warc.OPENING}{head}{warc._GAP}{block}{warc._GAP}")
+    (tmp_path / "one.warc").write_bytes("".join(rows).encode())
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "100000")
+        records = warc.read(spark, str(tmp_path))
+        spark.conf.set(size, "270000")
+        got = records.collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r["page_id"], bytes(r["payload"]).decode()) for r in got) == list(enumerate(payloads))
 
 
 def test_rules_and_link_neighbourhood(spark):

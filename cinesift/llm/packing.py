@@ -13,17 +13,21 @@ the plan, which stays small because each of its steps uses up a length.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cinesift.llm.bpe import MEMO_ENTRIES, vocabulary
+from cinesift.llm.bpe import SPLIT_PATTERN, vocabulary
 from cinesift.session import checkpoint_root
 
 SEQUENCE_TOKENS = 1024
@@ -31,6 +35,10 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 #: Documents whose pieces a task holds before it passes them on.
 HELD_DOCS = 1000
+#: The compiled encoder fails on much longer runs of white space; texts with such a run take the other one.
+LONGEST_SPACE = 10_000
+
+_long_space = re.compile(rf"\s{{{LONGEST_SPACE}}}").search
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -40,43 +48,65 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     return [(at, first if at == 0 else capacity) for at in starts]
 
 
+@lru_cache(maxsize=1)
+def _encoder(rank_file: bytes) -> tiktoken.Encoding:
+    ranks = vocabulary(rank_file).ranks
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def packed_ids(text: str, rank_file: bytes) -> bytes:
+    """The ids of a whole text as little-endian unsigned 32-bit integers."""
+    if len(text) >= LONGEST_SPACE and _long_space(text):
+        return vocabulary(rank_file).encode(text)
+    return np.array(array("I", _encoder(rank_file).encode_ordinary(text)), "<u4").tobytes()
+
+
 def pieces(
     docs: DataFrame,
     rank_file: bytes,
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = END_ID,
     keep_ids: bool = True,
-    memo_entries: int = MEMO_ENTRIES,
 ) -> DataFrame:
     """Tokenise (doc_id, text) and cut it into pieces of at most ``capacity`` tokens.
 
     A null text is empty, so its document is the end id alone.  ``ids`` holds a
     piece's tokens as packed little-endian unsigned 32-bit integers, or is null
     with ``keep_ids`` off; ``ids_crc32`` is their checksum.  ``block`` and
-    ``place`` number the pieces of one length within a block of rows.  Fewer
-    ``memo_entries`` save memory and cost time.
+    ``place`` number the pieces of one length within a block of rows.
     """
     end = int(end_id).to_bytes(4, "little")
 
-    def cut_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = vocabulary(rank_file, memo_entries)
+    def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # One block is one batch; its name only has to be unlike all others.
-            block, seen, rows = uuid.uuid4().hex, [0] * (capacity + 1), []
-            for at, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"]), 1):
-                ids = bpe.encode(text or "") + end
-                for number, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
-                    own = ids[4 * start : 4 * (start + length)]
-                    checksum = zlib.crc32(own)
-                    rows.append(
-                        (doc_id, number, start, length, checksum, own if keep_ids else None)
-                        + (block, seen[length])
-                    )
-                    seen[length] += 1
-                if at % HELD_DOCS == 0:
-                    yield pd.DataFrame(rows, columns=names)
-                    rows = []
-            yield pd.DataFrame(rows, columns=names)
+            block, seen = uuid.uuid4().hex, [0] * (capacity + 1)
+            for at in range(0, len(batch), HELD_DOCS):
+                held = batch.slice(at, HELD_DOCS)
+                rows, numbers, starts, lengths, sums, parts, places = ([] for _ in range(7))
+                for row, text in enumerate(held["text"].to_pylist()):
+                    ids = packed_ids(text or "", rank_file) + end
+                    for number, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
+                        own = ids[4 * start : 4 * (start + length)]
+                        rows.append(row)
+                        numbers.append(number)
+                        starts.append(start)
+                        lengths.append(length)
+                        sums.append(zlib.crc32(own))
+                        parts.append(own if keep_ids else None)
+                        places.append(seen[length])
+                        seen[length] += 1
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        held["doc_id"].take(pa.array(rows, pa.int64())),
+                        pa.array(numbers, pa.int32()),
+                        *(pa.array(column, pa.int64()) for column in (starts, lengths, sums)),
+                        pa.array(parts, pa.binary()),
+                        pa.array([block] * len(rows), pa.string()),
+                        pa.array(places, pa.int64()),
+                    ],
+                    schema.names,
+                )
 
     schema = StructType(
         [docs.schema["doc_id"]]
@@ -84,8 +114,7 @@ def pieces(
             "piece int, start long, length long, ids_crc32 long, ids binary, block string, place long"
         ).fields
     )
-    names = schema.names
-    return docs.select("doc_id", "text").mapInPandas(cut_batches, schema)
+    return docs.select("doc_id", "text").mapInArrow(cut_batches, schema)
 
 
 class PackingPlan:
@@ -185,18 +214,20 @@ def pack(cut_pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     counts = {r["length"]: r["n"] for r in stored.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = PackingPlan(counts, capacity)
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kept = [f for f in stored.schema if f.name not in ("block", "place")]
+    names = [f.name for f in kept]
+    added = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            number = (batch["from"] + batch["place"]).to_numpy()
-            sequence, offset = plan.place(batch["length"].to_numpy(), number)
-            yield batch.drop(columns=["from", "place", "block"]).assign(
-                sequence_id=sequence, offset=offset
+            number = batch["number"].to_numpy()
+            placed = plan.place(batch["length"].to_numpy(), number)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[name] for name in names), *map(pa.array, placed)], [*names, "sequence_id", "offset"]
             )
 
-    kept = [f for f in stored.schema if f.name not in ("block", "place")]
-    added = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
     joined = stored.join(starts, ["length", "block"])
-    return joined.select(*[f.name for f in kept], "block", "place", "from").mapInPandas(
+    return joined.select(*names, (F.col("from") + F.col("place")).alias("number")).mapInArrow(
         place, StructType(kept + added)
     )
 

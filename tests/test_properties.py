@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinesift.functions import scoring
-from cinesift.operators import ids, pairs, search_log
+from cinesift.operators import ids, pairs, search_log, similarity_log
 from cinesift.operators.facets import FacetQuery, filter_films
 
 from .fixtures import FILMS_SCHEMA
@@ -57,7 +57,7 @@ def brute_pairs(spark, films, threshold):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("threshold", [50.0, 65.0, 90.0])
+@pytest.mark.parametrize("threshold", [30.0, 45.0, 50.0, 65.0, 90.0])
 def test_blocked_pairs_equal_brute_force(spark, seed, threshold):
     films = spark.createDataFrame(random_films(seed, 120), FILMS_SCHEMA)
     got = {(r["id_a"], r["id_b"]): r["similarity"] for r in pairs.blocked_pairs(films, threshold).collect()}
@@ -75,6 +75,23 @@ def test_blocked_pairs_survive_salting(spark):
     assert got == set(brute_pairs(spark, films, 50.0))
 
 
+def test_logged_requests_at_any_threshold_equal_brute_force(spark):
+    films = spark.createDataFrame(random_films(9, 90), FILMS_SCHEMA)
+    rng = random.Random(10)
+    asked = {(rng.randrange(90) * 3 + 1, rng.choice([None, -10.0, 0.0, 30.0, 45.0, 50.0, 80.0, 120.0])) for _ in range(70)}
+    log = [(i, str(film), threshold) for i, (film, threshold) in enumerate(sorted(asked, key=str))]
+    requests = spark.createDataFrame(log, "request_id bigint, film_id string, threshold double")
+    every = brute_pairs(spark, films, -1e9)
+    every |= {(b, a): score for (a, b), score in every.items()}
+    want = {
+        (target, least, b): score
+        for target, least in {(film, 50.0 if t is None else t) for film, t in asked}
+        for (a, b), score in every.items() if a == target and score >= least
+    }
+    got = {(r[0], r[1], r[2]): r[3] for r in similarity_log.answers(films, requests).collect()}
+    assert got == want
+
+
 def test_label_pairs_are_symmetric_and_bounded(spark):
     films = spark.createDataFrame(random_films(5, 80), FILMS_SCHEMA)
     scored = {(r["id_a"], r["id_b"]): r["similarity"] for r in pairs.label_pairs(films).collect()}

@@ -27,6 +27,11 @@ REPORT_COLUMNS = [
     "unexpected_count",
     "success",
 ]
+#: The types of a report's columns, for reading it back.
+REPORT_SCHEMA = (
+    "check_id bigint, check_name string, column_name string, "
+    "row_count bigint, unexpected_count bigint, success boolean"
+)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ must persist their output write under the session's output root.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 from cinesift.functions.parsing import parse_duration, parse_flag, parse_year
 from cinesift.operators import ingest, schema
 from cinesift.operators.ids import assign_dense_ids
-from cinesift.session import fresh_output_dir
+from cinesift.session import lasting_output_dir
 from cinesift.sources import raw as raw_source
-from cinesift.sources import tables
+from cinesift.sources import csv_records, tables, versions
 
 FILMS_SCHEMA = "films"
+_log = logging.getLogger(__name__)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,16 +51,30 @@ class ImportResult:
     rows: int
 
 
-def write_films(films: DataFrame, path: str) -> ImportResult:
-    """Replace the films table at ``path``, counting rows during the write."""
+def write_films(films: DataFrame, path: str) -> int:
+    """Write a films table to a new folder and return its number of rows, counted during the write."""
     observed = Observation("import_films")
     tables.write_parquet(films.observe(observed, F.count(F.lit(1)).alias("rows")), path)
-    return ImportResult(path=path, rows=int(observed.get["rows"]))
+    return int(observed.get["rows"])
 
 
-def run_import(spark: SparkSession, data_dir: str, out_dir: str) -> ImportResult:
-    """Import the export into ``out_dir/films``, replacing any earlier copy."""
-    return write_films(load_films(spark, data_dir), f"{out_dir.rstrip('/')}/films")
+def replace_films(films: DataFrame, table: str) -> ImportResult:
+    """Make ``films`` the current version of the films table and report its number of rows."""
+    spark = films.sparkSession
+    path = versions.replace(spark, table, lambda path: write_films(films, path))
+    result = ImportResult(path=path, rows=versions.row_count(spark, table))
+    _log.info("imported %d films into %s", result.rows, table)
+    return result
+
+
+def run_import(spark: SparkSession, data_dir: str) -> ImportResult:
+    """Import the export into its films table, replacing any earlier copy."""
+    return replace_films(load_films(spark, data_dir), films_table(spark, data_dir))
+
+
+def films_table(spark: SparkSession, data_dir: str) -> str:
+    """Where the films table of an export lies; ``versions.current`` finds the current copy."""
+    return lasting_output_dir(spark, "films", data_dir)
 
 
 # --- queries -----------------------------------------------------------------
@@ -107,13 +123,13 @@ def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the export as the films table and return the written table."""
-    result = run_import(spark, data_dir, fresh_output_dir(spark, "import"))
+    result = run_import(spark, data_dir)
     return spark.read.parquet(result.path)
 
 
 def imported_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of rows the import wrote, read back from the written table."""
-    result = run_import(spark, data_dir, fresh_output_dir(spark, "import"))
+    """Number of rows the import wrote, counted in the written table."""
+    result = run_import(spark, data_dir)
     return spark.read.parquet(result.path).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -140,8 +156,9 @@ def conform_to(spark: SparkSession, data_dir: str, schema_name: str = "films_nar
 
 def films_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film as one JSON record, as written to a folder of JSON files."""
-    path = fresh_output_dir(spark, "films-json")
-    tables.write_json_records(load_films(spark, data_dir).select(*ingest.FILMS_COLUMNS), path)
+    films = load_films(spark, data_dir).select(*ingest.FILMS_COLUMNS)
+    table = lasting_output_dir(spark, "films-json", data_dir)
+    path = versions.replace(spark, table, lambda path: tables.write_json_records(films, path))
     written = spark.read.text(path).withColumnRenamed("value", "json")
     return written.select(F.get_json_object("json", "$.id").cast("long").alias("id"), "json")
 
@@ -149,10 +166,11 @@ def films_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_csv(spark: SparkSession, csv_path: str, schema_fields: DataFrame) -> DataFrame:
     """Import a CSV export as the films table and return the written table.
 
-    Records are numbered in file order where the export has no line numbers.
+    Records are numbered in file order.  Large files are read by many tasks, also
+    where their fields hold line breaks.
     """
     films_schema = schema.schema_struct(schema_fields, FILMS_SCHEMA)
-    raw = raw_source.read_raw_csv(spark, csv_path, multiLine=True)
+    raw = raw_source.select_raw(csv_records.read_csv(spark, csv_path, "line_no"))
     films = ingest.import_films(raw, films_schema)
-    result = write_films(films, f"{fresh_output_dir(spark, 'import-csv')}/films")
+    result = replace_films(films, lasting_output_dir(spark, "films-csv", csv_path))
     return spark.read.parquet(result.path)

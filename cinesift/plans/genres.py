@@ -1,8 +1,8 @@
 """Genre jobs: tokenise, discover, split, count and read subsets.
 
 Each function takes ``(spark, data_dir)`` and returns a DataFrame.  Jobs
-that persist (the dictionary, the partitioned split) write a fresh folder
-under the session's output root and return what they wrote, read back.
+that persist (the dictionary, the partitioned split) replace the table of an
+earlier run and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from cinesift.functions import tokens
 from cinesift.operators import labels
 from cinesift.plans.catalog import load_films, load_schema_fields, table_path
 from cinesift.operators.schema import schema_struct
-from cinesift.session import fresh_output_dir
-from cinesift.sources import genre_store
+from cinesift.session import lasting_output_dir
+from cinesift.sources import genre_store, versions
 
 
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,21 +106,20 @@ class GenreLayout:
     split_path: str
 
 
-def discover(films: DataFrame, path: str) -> str:
-    """Write the dictionary of labels with a non-empty slug to ``path``."""
+def discover(films: DataFrame, path: str) -> None:
+    """Write the dictionary of labels with a non-empty slug to ``path``, a new folder."""
     genre_store.write_dictionary(labels.genre_dictionary(films), path)
-    return path
 
 
-def split(films: DataFrame, path: str) -> str:
-    """Write the films partitioned by label to ``path`` (one write for all labels)."""
+def split(films: DataFrame, path: str) -> None:
+    """Write the films partitioned by label to ``path``, a new folder (one write for all labels)."""
     genre_store.write_split(labels.split_rows(films), path)
-    return path
 
 
 def discover_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the label dictionary and return it, read back, sorted by label."""
-    path = discover(load_films(spark, data_dir), fresh_output_dir(spark, "genre-dictionary"))
+    films, table = load_films(spark, data_dir), lasting_output_dir(spark, "genre-dictionary", data_dir)
+    path = versions.replace(spark, table, lambda path: discover(films, path))
     return genre_store.read_dictionary(spark, path).orderBy("original")
 
 
@@ -130,17 +129,20 @@ def _films_schema(spark: SparkSession, data_dir: str):
 
 def split_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the partitioned dataset and return it, read back."""
-    path = split(load_films(spark, data_dir), fresh_output_dir(spark, "genre-split"))
+    films, table = load_films(spark, data_dir), lasting_output_dir(spark, "genre-split", data_dir)
+    path = versions.replace(spark, table, lambda path: split(films, path))
     return genre_store.read_split(spark, path, _films_schema(spark, data_dir))
 
 
 def _written_layout(spark: SparkSession, data_dir: str) -> GenreLayout:
     films = load_films(spark, data_dir)
-    root = fresh_output_dir(spark, "genres")
-    return GenreLayout(
-        dictionary_path=discover(films, f"{root}/dictionary"),
-        split_path=split(films, f"{root}/split"),
-    )
+
+    def write(path: str) -> None:
+        discover(films, f"{path}/dictionary")
+        split(films, f"{path}/split")
+
+    path = versions.replace(spark, lasting_output_dir(spark, "genres", data_dir), write)
+    return GenreLayout(dictionary_path=f"{path}/dictionary", split_path=f"{path}/split")
 
 
 def read_genre_subsets(

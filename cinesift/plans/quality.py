@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.operators import profile, quality
 from cinesift.plans import catalog, genres
-from cinesift.session import fresh_output_dir
-from cinesift.sources import tables
+from cinesift.session import lasting_output_dir
+from cinesift.sources import tables, versions
 
 
 def _checks(spark: SparkSession, data_dir: str, suite: str) -> list[quality.Check]:
@@ -20,15 +20,16 @@ def _checks(spark: SparkSession, data_dir: str, suite: str) -> list[quality.Chec
     return quality.suite_checks(specs, suite)
 
 
-def save_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
-    """Write ``report`` as JSON records and return it read back."""
-    tables.write_json_records(report, path)
+def save_report(report: DataFrame, table: str) -> DataFrame:
+    """Replace the report kept at ``table`` as JSON records and return it read back."""
+    spark = report.sparkSession
+    path = versions.replace(spark, table, lambda path: tables.write_json_records(report, path))
     return spark.read.schema(report.schema).json(path)
 
 
 def validate(spark: SparkSession, table: DataFrame, data_dir: str, suite: str, name: str) -> DataFrame:
     report = quality.run_checks(table, _checks(spark, data_dir, suite))
-    return save_report(spark, report, fresh_output_dir(spark, name))
+    return save_report(report, lasting_output_dir(spark, name, data_dir))
 
 
 def validate_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def validate_genre_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films_suite checks on every label's subset of the split catalogue."""
     subsets = genres.split_by_genre(spark, data_dir)
     report = quality.run_checks(subsets, _checks(spark, data_dir, "films_suite"), by="genre")
-    return save_report(spark, report, fresh_output_dir(spark, "subsets-report"))
+    return save_report(report, lasting_output_dir(spark, "subsets-report", data_dir))
 
 
 def profile_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +77,19 @@ def source_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import, discover, split and validate in one job; returns the report.
 
-    Every stage recomputes from the previous stage's written output into a
-    fresh folder, so a rerun after a stop never trusts a half-written
-    earlier output, and any failing stage fails the job.
+    Every stage recomputes from the previous stage's written output.  The four
+    outputs are one version of the catalogue, which replaces the earlier one when all
+    are complete: a failing stage fails the job and leaves the earlier catalogue.
     """
-    root = fresh_output_dir(spark, "catalog")
-    imported = catalog.run_import(spark, data_dir, root)
-    films = spark.read.parquet(imported.path)
-    genres.discover(films, f"{root}/genres/dictionary")
-    genres.split(films, f"{root}/genres/split")
-    report = quality.run_checks(films, _checks(spark, data_dir, "films_suite"))
-    return save_report(spark, report, f"{root}/report")
+
+    def write(root: str) -> int:
+        rows = catalog.write_films(catalog.load_films(spark, data_dir), f"{root}/films")
+        films = spark.read.parquet(f"{root}/films")
+        genres.discover(films, f"{root}/genres/dictionary")
+        genres.split(films, f"{root}/genres/split")
+        report = quality.run_checks(films, _checks(spark, data_dir, "films_suite"))
+        tables.write_json_records(report, f"{root}/report")
+        return rows
+
+    root = versions.replace(spark, lasting_output_dir(spark, "catalog", data_dir), write)
+    return spark.read.schema(quality.REPORT_SCHEMA).json(f"{root}/report")

@@ -9,8 +9,8 @@ used, which all executors share.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +46,7 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
 
 def lasting_output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """The folder that every run of one job over one input folder shares."""
-    return f"{output_root(spark)}/{name}-{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+    return f"{output_root(spark)}/{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:32]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ DICTIONARY_SCHEMA = StructType(
 
 
 def write_dictionary(dictionary: DataFrame, path: str) -> None:
-    """Replace the dictionary at ``path`` with JSON records sorted by label."""
-    dictionary.select("original", "clean").orderBy("original").write.mode("overwrite").json(path)
+    """Write the dictionary to ``path``, a new folder, as JSON records sorted by label."""
+    dictionary.select("original", "clean").orderBy("original").write.json(path)
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
@@ -39,13 +39,13 @@ def read_dictionary_array(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_split(rows: DataFrame, path: str) -> None:
-    """Replace the partitioned dataset at ``path`` with ``rows`` (which carry ``genre``).
+    """Write ``rows`` (which carry ``genre``) as the partitioned dataset ``path``, a new folder.
 
     The rebalance hint lets adaptive execution split a popular label over
     several write tasks instead of funnelling it through one, while still
     grouping each label's rows into few files.
     """
-    rows.hint("rebalance", LABEL).write.mode("overwrite").partitionBy(LABEL).parquet(path)
+    rows.hint("rebalance", LABEL).write.partitionBy(LABEL).parquet(path)
 
 
 def split_schema(films_schema: StructType) -> StructType:

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a Parquet table to ``path``, a new folder."""
+    df.write.parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -19,8 +19,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """Replace the JSON Lines folder at ``path``; NULL fields are written as null."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    """Write JSON Lines to ``path``, a new folder; NULL fields are written as null."""
+    df.write.option("ignoreNullFields", False).json(path)
 
 
 def json_record(columns: list[str]) -> F.Column:

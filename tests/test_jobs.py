@@ -96,7 +96,8 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf001, job):
 
 def test_genre_reads_prune_partitions(spark, sf001):
     films = catalog.load_films(spark, sf001)
-    path = genres.split(films, spark.conf.get("cinesift.output.dir") + "/prune-check")
+    path = spark.conf.get("cinesift.output.dir") + "/prune-check"
+    genres.split(films, path)
     films_schema = schema.schema_struct(catalog.load_schema_fields(spark, sf001), "films")
     df = genre_store.read_labels(spark, path, films_schema, ["Drama"])
     text = df._jdf.queryExecution().executedPlan().toString()

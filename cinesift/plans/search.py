@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinesift.operators import facets
+from cinesift.operators import facets, text_search
 from cinesift.plans.catalog import load_films
 
 
@@ -93,3 +93,10 @@ EXAMPLE_SEARCH = facets.FacetQuery(
 def example_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """A search setting seven of the nine facets at once."""
     return filter_films(spark, data_dir, EXAMPLE_SEARCH)
+
+
+def search_film_texts(
+    spark: SparkSession, data_dir: str, words: tuple[str, ...] = ("hidden", "kingdom", "letter")
+) -> DataFrame:
+    """Films with any of ``words`` in their title or description, the most relevant first."""
+    return text_search.films_with_words(load_films(spark, data_dir), words)

@@ -38,6 +38,16 @@ def test_import_stream_resumes_after_stop(spark, sf001):
     assert_same_rows(got.collect(), want.collect(), "streamed import")
 
 
+def test_streamed_films_are_numbered_without_gaps(spark, sf001, tmp_path):
+    spark.read.parquet(table_path(sf001, "film_rows")).where("line_no % 3 != 1").coalesce(1).write.parquet(
+        str(tmp_path / "rows")
+    )
+    next((tmp_path / "rows").glob("*.parquet")).rename(tmp_path / "film_rows.parquet")
+    load_schema_fields(spark, sf001).write.parquet(table_path(str(tmp_path), "schema_fields"))
+    got = jobs.stream_import_films(spark, str(tmp_path))
+    assert_same_rows(got.collect(), load_films(spark, str(tmp_path)).collect(), "streamed import with gaps")
+
+
 def test_search_stream_resumes_and_dedupes(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-search-")
     landing, sink, progress = (os.path.join(work, p) for p in ("landing", "answers", "progress"))

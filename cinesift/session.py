@@ -55,13 +55,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, **options: str) -> DataFrame:
     """Write ``df`` to the checkpoint folder and read it back.
 
     Unlike a checkpoint, the result is an ordinary file scan: Spark knows its
-    true size and reads only the columns asked for.
+    true size and reads only the columns asked for.  ``options`` go to the writer.
     """
     spark = df.sparkSession
     folder = f"{checkpoint_root(spark)}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

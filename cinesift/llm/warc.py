@@ -89,7 +89,8 @@ def _chunks(spark: SparkSession, folder: str) -> DataFrame:
             F.col("_metadata.file_block_start").alias("part"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value"),
-        )
+        ),
+        compression="gzip",  # payloads are most of the archives
     )
 
 

@@ -89,3 +89,34 @@ def test_requests_are_answered_once_however_late_they_arrive(spark, sf001):
     assert {r["request_id"]: r["count"] for r in got.groupBy("request_id").count().collect()} == dict.fromkeys(
         (1, 2), films.count()
     )
+
+
+def test_charts_count_late_requests_once_after_a_restart(spark, tmp_path):
+    # Made-up requests: repeated rows, an unknown film, and a request that arrives a day late.
+    films = spark.createDataFrame([(i, f"Film {i}") for i in range(15)], "id bigint, title string")
+    columns = "request_id bigint, film_id string, requested_at timestamp_ntz, logged_at timestamp_ntz"
+    landing, sink, progress = (str(tmp_path / name) for name in ("landing", "charts", "progress"))
+
+    def run(rows):
+        log = spark.createDataFrame(rows, "request_id bigint, film_id string, requested_at string, logged_at string")
+        times = {name: F.col(name).cast("timestamp_ntz") for name in ("requested_at", "logged_at")}
+        _land(log.withColumns(times), landing, 1)
+        schema_ = spark.createDataFrame([], columns).schema
+        jobs.chart_stream(spark, films, landing, schema_, sink, progress).awaitTermination()
+        found = jobs.read_answers(spark, sink, jobs.CHARTS).collect()
+        return {(str(r["day"]), r["rank"]): (r["id"], r["requests"], r["previous_rank"]) for r in found}
+
+    first, second = "2026-03-01 23:59:59", "2026-03-02 00:00:00"
+    # On the first day, films 0 to 11 are asked for once each; on the second, film 11 twice and film 14 once.
+    rows = [(i, str(i), first, first) for i in range(12)]
+    rows += [(20, "11", second, second), (21, "11", second, second), (22, "14", second, second), (23, "99", second, second)]
+    got = run(rows + rows[:3])
+    assert len(got) == 12
+    assert got["2026-03-01", 1] == (0, 1, None)
+    assert got["2026-03-02", 1] == (11, 2, 12)
+    assert got["2026-03-02", 2] == (14, 1, None)
+    # A late request lifts film 11 to the top of the first day; a repeated row changes nothing.
+    got = run([(30, "11", first, second), rows[-4]])
+    assert got["2026-03-01", 1] == (11, 2, None)
+    assert got["2026-03-02", 1] == (11, 2, 1)
+    assert len(got) == 12

@@ -93,20 +93,24 @@ def filter_films(films: DataFrame, query: FacetQuery) -> DataFrame:
     return films.where(predicate(query))
 
 
-def facet_value_counts(films: DataFrame) -> DataFrame:
-    """Films per distinct filter-mode token of each list facet.
+def facet_entries(films: DataFrame, *keep: str) -> DataFrame:
+    """``keep``, ``facet`` and ``value``: a row per film and distinct filter-mode token of each list facet.
 
-    One pass over the films explodes all four facets at once; counting is a
-    partial-then-final aggregation, so hot values do not gather in one task
-    before the shuffle.
+    One pass over the films explodes all four facets at once.
     """
     empty = F.array().cast(_ENTRY_ARRAY)
     entries = [F.coalesce(_tagged_tokens(column), empty) for column in LIST_FACETS.values()]
-    flat = F.flatten(F.array(*entries))
-    exploded = films.select(F.explode(flat).alias("e"))
-    return exploded.groupBy(F.col("e.facet").alias("facet"), F.col("e.value").alias("value")).agg(
-        F.count(F.lit(1)).alias("films")
-    )
+    exploded = films.select(*keep, F.explode(F.flatten(F.array(*entries))).alias("e"))
+    return exploded.select(*keep, "e.facet", "e.value")
+
+
+def facet_value_counts(films: DataFrame) -> DataFrame:
+    """Films per distinct filter-mode token of each list facet.
+
+    Counting is a partial-then-final aggregation, so hot values do not gather in
+    one task before the shuffle.
+    """
+    return facet_entries(films).groupBy("facet", "value").agg(F.count(F.lit(1)).alias("films"))
 
 
 _ENTRY_ARRAY = "array<struct<facet:string,value:string>>"

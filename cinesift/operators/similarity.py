@@ -66,6 +66,27 @@ def similar_to(films: DataFrame, target_id: int, threshold: float = 50.0) -> Dat
     )
 
 
+def similar_in_split(films: DataFrame, split: DataFrame, target_id: int, threshold: float = 50.0) -> DataFrame:
+    """``similar_to`` from the stored genre split, reading the target's labels only.
+
+    ``split`` holds the films once for each label occurrence, partitioned by ``genre``;
+    ``films`` serves to look up the target.  A film that shares several labels with the
+    target is scored in the partition of the smallest one.
+    """
+    target = films.where(F.col("id") == F.lit(target_id).cast("long")).select(labels(F.col("genres")))
+    # One film's labels, the partitions to read.
+    wanted = next((row[0] for row in target.collect()), None) or []
+    own = F.array_intersect(labels(F.col("genres")), F.array(*map(F.lit, wanted)).cast("array<string>"))
+    subset = split.where(F.col("genre").isin(wanted) & (F.col("genre") == F.array_min(own)))
+    pairs = features(subset, F_, keep=FILMS_COLUMNS).join(
+        F.broadcast(target_features(films, target_id)), F.col("id") != F.col(T_ + "id")
+    )
+    scored = pairs.select(*FILMS_COLUMNS, scoring.similarity(F_, T_).alias("similarity"))
+    # A label that a film repeats has as many copies of it.
+    matches = scored.where(F.col("similarity") >= F.lit(float(threshold))).dropDuplicates(["id"])
+    return matches.orderBy(F.col("similarity").desc(), F.col("id"))
+
+
 def candidates(films: DataFrame, target_id: int) -> DataFrame:
     """Ids of the films other than the target that share a label with it."""
     return _with_target(films, target_id, shares_label(), ["id"]).select("id")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.operators import facets, text_search
 from cinesift.plans.catalog import load_films
+from cinesift.session import lasting_output_dir
+from cinesift.sources import facet_index, versions
 
 
 def filter_films(spark: SparkSession, data_dir: str, query: facets.FacetQuery) -> DataFrame:
@@ -95,6 +97,15 @@ def example_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_films(spark, data_dir, EXAMPLE_SEARCH)
 
 
+def search_facet_index(
+    spark: SparkSession, data_dir: str, query: facets.FacetQuery = EXAMPLE_SEARCH
+) -> DataFrame:
+    """Index the catalogue by facet value and answer a search from the index."""
+    films, table = load_films(spark, data_dir), lasting_output_dir(spark, "facet-index", data_dir)
+    path = versions.replace(spark, table, lambda path: facet_index.write_index(films, path))
+    return facet_index.search(spark, path, films.schema, query)
+
+
 def search_film_texts(
     spark: SparkSession, data_dir: str, words: tuple[str, ...] = ("hidden", "kingdom", "letter")
 ) -> DataFrame:

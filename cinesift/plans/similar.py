@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinesift.operators import facets, similarity
 from cinesift.plans.catalog import load_films
+from cinesift.plans.genres import split_by_genre
 
 DEFAULT_THRESHOLD = 50.0
 
@@ -23,6 +24,14 @@ def similar_films(
     return similarity.similar_to(load_films(spark, data_dir), film_id, threshold)
 
 
+def similar_films_from_split(
+    spark: SparkSession, data_dir: str, film_id: int = 1, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The films most like ``film_id``, read from the genre split's partitions of its labels."""
+    split = split_by_genre(spark, data_dir)
+    return similarity.similar_in_split(load_films(spark, data_dir), split, film_id, threshold)
+
+
 def similar_films_explained(
     spark: SparkSession, data_dir: str, film_id: int = 1, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:

@@ -12,8 +12,9 @@ import zlib
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from cinesift.llm import manifest, queries
+from cinesift.llm import infilling, manifest, queries
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -153,3 +154,15 @@ def test_mix_comes_near_its_targets(spark, documents):
 @pytest.mark.parametrize("job", [queries.verify_documents, queries.fill_in_middle, queries.mix_sources])
 def test_tables_without_rows_give_none(spark, no_documents, job):
     assert job(spark, no_documents).count() == 0
+
+
+def test_infilled_texts_are_restored_by_plain_searches(spark):
+    # Made up for the test: markers that would mean something in a pattern.
+    markers = infilling.Markers(r"\E(", r"\Q", "[|")
+    texts = ["one\ntwo\nthree\n", "no line break", "a | b (\n\n[c", "", "keeps [| as it is\n"]
+    rows = spark.createDataFrame([(n, texts[n % 5]) for n in range(40)], "doc_id long, text string")
+    moved = rows.select("text", infilling.fill_in_middle("text", "doc_id", markers=markers).alias("moved"))
+    restored = infilling.restore(F.col("moved.output"), F.col("moved.form"), markers)
+    got = moved.select("text", "moved.form", restored.alias("restored")).collect()
+    assert [r["restored"] for r in got] == [r["text"] for r in got]
+    assert {r["form"] for r in got} == {"plain", "psm", "spm"}

@@ -40,6 +40,27 @@ def test_repeated_query_rows_are_answered_once(spark):
     assert [r["vec_id"] for r in got] == [8, 7, 6, 5]
 
 
+def test_queries_go_down_a_tree_together():
+    """However many queries a block holds, each page is read once at most, and all find their best rows."""
+    vectors = np.random.default_rng(5).integers(-99, 100, (1500, 16)).astype(float)
+    ids, pivot = np.arange(len(vectors)), vectors.mean(axis=0)
+    root, read = topk.build(ids, vectors, pivot), []
+
+    class Counted(topk.Search):
+        def _visit(self, node, asking, at_pivot):
+            read.append(id(node))
+            super()._visit(node, asking, at_pivot)
+
+    query_ids, row_ids, found = Counted(ids[:300], vectors[:300], 5).run(root, pivot)
+    assert len(read) == len(set(read))
+    scores = vectors[:300] @ vectors.T
+    scores[ids[:300], ids[:300]] = -np.inf
+    best = np.array([np.lexsort((ids, -own))[:5] for own in scores])
+    assert query_ids.tolist() == np.repeat(ids[:300], 5).tolist()
+    assert row_ids.tolist() == best.ravel().tolist()
+    assert found.tolist() == np.take_along_axis(scores, best, axis=1).ravel().tolist()
+
+
 def test_hosts_are_blocked_for_most_of_their_pages_or_their_neighbours(spark):
     """A host with one blocked page of 50 is allowed; a mostly blocked one and its neighbours are not."""
     addresses = ["shop.net/es/1"] + [f"shop.net/{i}" for i in range(49)]

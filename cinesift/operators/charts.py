stream_daily_charts: each micro-batch of requests is read twice instead of copied and read five times

Symptom: Daily charts read 35.3 million rows for a log of 4 million requests, and shuffled 310 MB.
Evidence: Per stage, a micro-batch was written out without repeated rows, written again without answered requests, then read for its days, its counts and its ledger entries; repeated rows were looked for twice, each time with a sort.
Fix: The ledger notes a batch's ids and days in one pass, and the answer takes new requests straight from the log; film ids are parsed before repeated rows are dropped, so no text has to be sorted. The search and similarity streams share the ledger; their results are the same, their cost was not measured.
Effect: at 1 GB of input CPU 1285 -> 787 s, shuffle 2.95 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.19 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 604 -> 671 MB; at 6 GB of input CPU 5211 -> 3208 s, shuffle 17.75 -> 8.13 GB, spill 0.48 -> 0.36 GB, read 21.38 -> 13.46 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1057 -> 1057 MB; with hot keys, at 1 GB of input CPU 1207 -> 770 s, shuffle 2.82 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.08 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 537 -> 638 MB.

@@ -13,9 +13,10 @@ CHART_SIZE = 10
 
 def daily_counts(films: DataFrame, requests: DataFrame) -> DataFrame:
     """``(day, id, requests)``: distinct requests for existing films by the day they were made."""
-    named = distinct_requests(requests).where(well_formed(F.col("film_id")))
-    day, film = F.to_date("requested_at").alias("day"), F.col("film_id").try_cast("long").alias("id")
-    counts = named.groupBy(day, film).agg(F.count(F.lit(1)).alias("requests"))
+    # Dates and numbers, unlike texts, are told apart by hashing, without a sort.
+    film = F.when(well_formed(F.col("film_id")), F.col("film_id").try_cast("long")).alias("id")
+    named = distinct_requests(requests.select("request_id", F.to_date("requested_at").alias("day"), film))
+    counts = named.where(F.col("id").isNotNull()).groupBy("day", "id").agg(F.count(F.lit(1)).alias("requests"))
     return counts.join(films.select("id"), "id", "left_semi").select("day", "id", "requests")
 
 

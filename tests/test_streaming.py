@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cinesift.operators import schema, search_log
+from cinesift.operators import charts, schema, search_log
 from cinesift.operators.ingest import import_films
 from cinesift.plans.catalog import load_films, load_raw, load_schema_fields, table_path
 from cinesift.streaming import jobs
@@ -120,3 +122,58 @@ def test_charts_count_late_requests_once_after_a_restart(spark, tmp_path):
     assert got["2026-03-01", 1] == (11, 2, None)
     assert got["2026-03-02", 1] == (11, 2, 1)
     assert len(got) == 12
+
+
+REQUESTS = "request_id bigint, film_id string, requested_at timestamp_ntz, logged_at timestamp_ntz"
+
+
+def _requests(spark, rows):
+    """Made-up requests of one day: (request_id, film_id)."""
+    day = F.lit("2026-03-01 10:00:00").cast("timestamp_ntz")
+    return spark.createDataFrame(rows, "request_id bigint, film_id string").withColumns(
+        {"requested_at": day, "logged_at": day}
+    )
+
+
+def test_daily_counts_take_each_request_once_and_leave_out_odd_film_ids(spark):
+    films = spark.createDataFrame([(3,), (4,)], "id bigint")
+    odd = [(2, None), (5, "x3"), (6, " 3"), (7, "99"), (8, "3" * 19), (9, "")]
+    found = charts.daily_counts(films, _requests(spark, [(1, "3"), (1, "3"), (10, "003"), (None, "4"), (None, "4"), *odd]))
+    assert {(r["id"], r["requests"]) for r in found.collect()} == {(3, 2), (4, 1)}
+    assert "SortAggregate" not in found._jdf.queryExecution().toString()
+
+
+def test_charts_read_requests_from_the_log_without_copying_them(spark, tmp_path, monkeypatch):
+    stored, store = [], jobs.store
+    monkeypatch.setattr(jobs, "store", lambda df: stored.append(df.columns) or store(df))
+    films = spark.createDataFrame([(3, "Film 3")], "id bigint, title string")
+    landing, sink, progress = (str(tmp_path / name) for name in ("landing", "charts", "progress"))
+    _land(_requests(spark, [(1, "3"), (1, "3"), (2, "3")]), landing, 1)
+    schema_ = spark.createDataFrame([], REQUESTS).schema
+    jobs.chart_stream(spark, films, landing, schema_, sink, progress).awaitTermination()
+    assert [r["requests"] for r in jobs.read_answers(spark, sink, jobs.CHARTS).collect()] == [2]
+    assert stored == [["id", "title"]]
+
+
+def test_a_batch_that_stopped_midway_is_counted_after_a_restart(spark, tmp_path, monkeypatch):
+    films = spark.createDataFrame([(3, "Film 3")], "id bigint, title string")
+    landing, sink, progress = (str(tmp_path / name) for name in ("landing", "charts", "progress"))
+    schema_ = spark.createDataFrame([], REQUESTS).schema
+
+    def run():
+        jobs.chart_stream(spark, films, landing, schema_, sink, progress).awaitTermination()
+        return [r["requests"] for r in jobs.read_answers(spark, sink, jobs.CHARTS).collect()]
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    _land(_requests(spark, [(1, "3"), (2, "3")]), landing, 1)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(charts, "charts", stop)  # once the requests are noted and counted
+        run()
+    assert run() == [2]
+    _land(_requests(spark, [(2, "3"), (3, "3")]), landing, 1)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(charts, "daily_counts", stop)
+        run()
+    assert run() == [3]

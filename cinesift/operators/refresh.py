refresh_films: the texts of an export are gathered once for each refresh, not twice

Symptom: Two refreshes of 240,000 lines shuffled 457 MB for 33 MB of input and read 4.0 million rows.
Evidence: Per stage, whole film rows were gathered by source_id once to number new films and again to compare them, then sent a third time to meet their ids; the written tables were read again to list the ids and to count films.
Fix: New films are numbered from ids and line numbers alone, and their ids are stored first. The present table with the ids it lacks then meets the export in a single join, and films are counted while they are written.
Effect: at 1 GB of input CPU 733 -> 645 s, shuffle 4.58 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.04 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 151 -> 201 MB; at 6 GB of input CPU 2251 -> 1886 s, shuffle 27.54 -> 12.61 GB, spill 0.00 -> 0.00 GB, read 21.97 -> 18.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 252 -> 638 MB; with hot keys, at 1 GB of input CPU 723 -> 654 s, shuffle 4.54 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.00 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 151 -> 201 MB.

@@ -24,29 +24,45 @@ def identified(export: DataFrame) -> DataFrame:
     )
 
 
-def changes(known: DataFrame, films: DataFrame, export: DataFrame) -> DataFrame:
-    """Every film of the table or the export, with its ``change`` and newest values.
+def numbered(known: DataFrame, export: DataFrame) -> DataFrame:
+    """``known`` with the films that the export adds to it.
 
-    ``known`` holds (id, source_id) of all films that ever had an id, ``films`` the
-    present table.  New films get the ids after the highest known one, by line.
+    ``known`` holds (id, source_id) of all films that ever had an id.  New films get the
+    ids after the highest known one, by line.
     """
-    newer = identified(export)
-    columns = [c for c in newer.columns if c not in ("source_id", "line_no")]
     last = known.agg(F.max("id")).first()[0]
-    unknown = newer.join(known, "source_id", "left_anti").select("source_id", "line_no")
+    # Ids and line numbers alone tell which films are new and their order, so no texts are sent for it.
+    lines = export.where(F.col("source_id").isNotNull()).select("source_id", "line_no")
+    films = lines.unionByName(known, allowMissingColumns=True).groupBy("source_id")
+    unknown = films.agg(F.max("line_no").alias("line_no"), F.max("id").alias("id")).where("id IS NULL").drop("id")
     given = ranked_ids(unknown, "line_no", "rank").select(
         (F.col("rank") + (0 if last is None else last + 1)).alias("id"), "source_id"
     )
+    return known.unionByName(given)
+
+
+def changes(ids: DataFrame, films: DataFrame, export: DataFrame) -> DataFrame:
+    """Every film of the table or the export, with its ``change`` and newest values.
+
+    ``films`` is the present table; ``ids`` holds (id, source_id) of all films of both
+    (see ``numbered``).
+    """
+    newer = identified(export)
+    columns = [c for c in newer.columns if c not in ("source_id", "line_no")]
 
     def side(name: str) -> Column:
         return F.struct(*(F.col(f"`{c}`") for c in columns)).alias(name)
 
-    both = films.select("source_id", side("old")).join(newer.select("source_id", side("new")), "source_id", "full")
+    # With the ids that the table lacks, it names every film, so that one join finds all changes.
+    absent = ids.exceptAll(films.select("id", "source_id"))
+    every = films.select("id", "source_id", side("old")).unionByName(absent, allowMissingColumns=True)
+    both = every.join(newer.select("source_id", side("new")), "source_id", "left")
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
         .when(F.col("old").eqNullSafe(F.col("new")), "unchanged")
         .otherwise("changed")
     )
-    values = both.select("source_id", change.alias("change"), F.coalesce("new", "old").alias("film"))
-    return known.unionByName(given).join(values, "source_id").select("id", "source_id", "change", "film.*")
+    present = both.where(F.col("old").isNotNull() | F.col("new").isNotNull())
+    values = present.select("id", "source_id", change.alias("change"), F.coalesce("new", "old").alias("film"))
+    return values.select("id", "source_id", "change", "film.*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.operators import drift, entities, merging, refresh
-from cinesift.plans.catalog import load_films
+from cinesift.plans.catalog import load_films, write_films
 from cinesift.plans.quality import save_report
 from cinesift.session import lasting_output_dir
 from cinesift.sources import versions
@@ -23,19 +23,17 @@ def refresh_films(spark: SparkSession, table: str, export: DataFrame, first: boo
     """
     if first:
         known = spark.createDataFrame([], KNOWN)
-        films = refresh.identified(export).limit(0)
+        films = known.join(refresh.identified(export).limit(0), "source_id")
     else:
         before = versions.current(spark, table)
         known, films = spark.read.parquet(f"{before}/ids"), spark.read.parquet(f"{before}/films")
 
     def write(path: str) -> int:
-        refresh.changes(known, films, export).write.parquet(f"{path}/changes")
-        changed = spark.read.parquet(f"{path}/changes")
-        present = changed.where("change != 'removed'").drop("change")
-        present.write.parquet(f"{path}/films")
-        known.unionByName(changed.select("id", "source_id")).distinct().write.parquet(f"{path}/ids")
+        refresh.numbered(known, export).write.parquet(f"{path}/ids")
+        refresh.changes(spark.read.parquet(f"{path}/ids"), films, export).write.parquet(f"{path}/changes")
         export.where(F.col("source_id").isNull()).write.parquet(f"{path}/quarantine")
-        return present.count()
+        changed = spark.read.parquet(f"{path}/changes")
+        return write_films(changed.where("change != 'removed'").drop("change"), f"{path}/films")
 
     return spark.read.parquet(f"{versions.replace(spark, table, write)}/changes")
 

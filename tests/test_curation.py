@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cinesift.operators import drift, merging
+from cinesift.operators import drift, merging, refresh
 from cinesift.plans import curation
 from cinesift.sources import versions
 from cinesift.sources.raw import RAW_COLUMNS
@@ -42,6 +42,36 @@ def test_known_films_keep_their_ids_over_several_exports(spark, tmp_path):
     assert spark.read.parquet(f"{current}/quarantine").count() == 0
 
 
+def test_exports_that_name_no_film_and_rows_that_repeat(spark, tmp_path):
+    table = str(tmp_path / "films")
+
+    def apply(rows, **options):
+        found = curation.refresh_films(spark, table, _export(spark, rows), **options).collect()
+        return sorted((r["id"], r["source_id"], r["change"], r["title"]) for r in found)
+
+    assert apply([(0, None, "lost"), (0, None, "lost")], first=True) == []
+    assert apply([(0, 7, "a"), (0, 7, "a"), (1, 5, "b"), (2, None, None)]) == [(0, 7, "added", "a"), (1, 5, "added", "b")]
+    assert apply([]) == [(0, 7, "removed", "a"), (1, 5, "removed", "b")]
+    assert apply([]) == []
+    assert apply([(4, 6, "c"), (5, 5, "b")]) == [(1, 5, "added", "b"), (2, 6, "added", "c")]
+    ids = spark.read.parquet(f"{versions.current(spark, table)}/ids")
+    assert sorted(tuple(r) for r in ids.select("id", "source_id").collect()) == [(0, 7), (1, 5), (2, 6)]
+
+
+def test_one_join_finds_all_changes(spark):
+    ids = spark.createDataFrame([(0, 7), (1, 5)], curation.KNOWN)
+    newer = _export(spark, [(0, 7, "a!"), (1, 5, "b")])
+    films = ids.join(refresh.identified(_export(spark, [(0, 7, "a")])), "source_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = refresh.changes(ids, films.localCheckpoint(), newer)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("SortMergeJoin") == 1
+    assert {(r["id"], r["change"]) for r in found.collect()} == {(0, "changed"), (1, "added")}
+
+
 @pytest.mark.parametrize(
     ("statistic", "degrees", "probability"),
     [(10.828, 1, 0.001), (13.816, 2, 0.001), (16.266, 3, 0.001), (59.703, 30, 0.001), (3.841, 1, 0.05), (0.0, 4, 1.0)],

@@ -83,7 +83,7 @@ def read_csv(spark: SparkSession, path: str, number: str) -> DataFrame:
     Columns that a file lacks are null in its rows.  Empty fields are null.
     """
     found = store(records(spark, path))
-    heads = found.groupBy("file_no").agg(F.min_by("text", "record").alias("head"), F.min("record").alias("record"))
+    heads = store(found.groupBy("file_no").agg(F.min_by("text", "record").alias("head"), F.min("record").alias("record")))
     # Headers are lines of names: one for each file.
     widest = heads.agg(F.max(F.regexp_count("head", F.lit(","))).alias("n")).first()["n"]
     if widest is None:
@@ -97,11 +97,9 @@ def read_csv(spark: SparkSession, path: str, number: str) -> DataFrame:
 
     heads = store(heads.select("file_no", "record", fields("head").alias("names")))
     names = [r["name"] for r in heads.select(F.explode("names").alias("name")).distinct().collect() if r["name"]]
-    rows = found.join(heads.select("record"), "record", "left_anti").join(heads.drop("record"), "file_no")
-    split = rows.select((F.col("record") - F.col("file_no")).alias(number), "names", fields("text").alias("fields"))
-
-    def named(name: str) -> Column:
-        at = F.array_position("names", F.lit(name))
-        return F.nullif(F.when(at > 0, F.get("fields", (at - 1).cast("int"))), F.lit(""))
-
-    return split.select(number, *(named(name).alias(name) for name in names if name != number))
+    names = [name for name in names if name != number]
+    # Each name is looked up once for a file, not in every row; where the header lacks it, its place is null.
+    at = [(F.nullif(F.array_position("names", F.lit(name)), F.lit(0)) - 1).cast("int").alias(f"at_{n}") for n, name in enumerate(names)]
+    rows = found.join(heads.select("record"), "record", "left_anti").join(heads.select("file_no", *at), "file_no")
+    split = rows.withColumns({number: F.col("record") - F.col("file_no"), "fields": fields("text")})
+    return split.select(number, *(F.nullif(F.get("fields", F.col(f"at_{n}")), F.lit("")).alias(name) for n, name in enumerate(names)))

@@ -56,3 +56,18 @@ def test_large_files_are_read_by_many_tasks(spark, tmp_path):
         assert csv_records.records(spark, str(tmp_path)).agg(F.max("record")).first()[0] == 20_000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_headers_are_read_once_and_may_lack_or_repeat_names(spark, tmp_path, monkeypatch):
+    stored, store = [], csv_records.store
+    monkeypatch.setattr(csv_records, "store", lambda df: stored.append(df.columns) or store(df))
+    (tmp_path / "a.csv").write_text("one,two,one,,row\n1,2,3,4,5\n6\n,7\n1,2,3,4,5\n")
+    (tmp_path / "b.csv").write_text("two\n8\n")
+    (tmp_path / "c.csv").write_text("one,three\n")
+    table = csv_records.read_csv(spark, str(tmp_path), "row")
+    got = table.select("row", "one", "two", "three").orderBy("row").collect()
+    assert [tuple(r) for r in got] == [
+        (0, "1", "2", None), (1, "6", None, None), (2, None, "7", None), (3, "1", "2", None), (4, None, "8", None)
+    ]
+    assert len(table.columns) == 4
+    assert ["file_no", "head", "record"] in stored
